@@ -5,9 +5,11 @@ when its base name contains 'HOT', otherwise a CSI file.  Record types are
 characters 1-3 plus 12-13 for HOT and characters 1-3 for CSI.
 
 Per-file results (sentinel positions, first lines, formats) are computed with
-partial aggregation, so a huge file costs one row per map task; they are
-joined back as broadcasts when the file count allows (checked), otherwise by
-shuffle joins whose skew adaptive execution splits.
+partial aggregation, so a huge file costs one row per map task.  They hold
+one row per file, so they are joined back as broadcasts built from their
+collected rows (``joins.small_table``, bounded; past the bound the join stays
+a shuffle join whose skewed partitions adaptive execution splits) and the
+line table is never shuffled by file.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from twinledger.functions.text import (
     is_blank_line,
     record_type_for,
 )
-from twinledger.operators.joins import broadcast_if_small
+from twinledger.operators.joins import small_table
 
 UNKNOWN_FIELD = "_line"
 CAP = "cap"
@@ -44,7 +46,7 @@ def layout_types(layout: DataFrame) -> DataFrame:
 
 def classify_records(lines: DataFrame, layout: DataFrame) -> DataFrame:
     """Record type, file kind and whether the layout knows the type, for every line (blank ones too)."""
-    types = broadcast_if_small(layout_types(layout).withColumn("known", F.lit(True)))
+    types = small_table(layout_types(layout).withColumn("known", F.lit(True)))
     typed = with_record_type(lines)
     return typed.join(types, ["format", "record_type"], "left").select(
         "side", "file_path", "line_no", "format", "record_type",
@@ -70,7 +72,7 @@ def truncate_at_sentinel(lines: DataFrame, prefix: str = "A") -> DataFrame:
     sentinels = hot.where(F.col("line").startswith(prefix)).groupBy("side", "file_path").agg(
         F.min("line_no").alias("_sentinel")
     )
-    cut = hot.join(broadcast_if_small(sentinels), ["side", "file_path"], "left")
+    cut = hot.join(small_table(sentinels), ["side", "file_path"], "left")
     return cut.where(
         F.col("_sentinel").isNull() | (F.col("line_no") < F.col("_sentinel"))
     ).select("side", "file_path", "line_no", "line")
@@ -83,7 +85,7 @@ def parse_fixed_width(lines: DataFrame, layout: DataFrame) -> DataFrame:
     short.  A line of a type the layout lacks gives one ``_line`` row holding
     the whole line.
     """
-    fields = broadcast_if_small(
+    fields = small_table(
         layout.select("format", "record_type", "field", "position", "length")
     )
     typed = with_record_type(lines.where(~is_blank_line(F.col("line"))))

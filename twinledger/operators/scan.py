@@ -6,15 +6,20 @@ window partitioned by file would put each file in one task, and one output
 file can hold a large share of all lines.  ``segmented_scan`` instead cuts
 each sequence into chunks of at most ``chunk`` consecutive ``order`` values:
 
-1. a window per (sequence, chunk) computes each chunk's local running state;
-2. one aggregation gives each chunk's totals and last (or first) values;
-3. a window over that chunk table, which holds one row per chunk, turns
+1. one aggregation (partial, before the shuffle) gives each chunk's totals
+   and last (or first) non-NULL values;
+2. a window over that chunk table, which holds one row per chunk, turns
    them into the state carried into each chunk;
-4. one equi-join on (sequence, chunk) combines the two.
-
-Chunks bound the size of every window task, and the lines stay partitioned
-by chunk from step 1 to the end; only the chunk table (rows = lines / chunk)
-moves in step 3 and 4.  Results do not depend on the chunk size.
+3. one equi-join on (sequence, chunk) attaches the carried state to the
+   lines, and
+4. a window per (sequence, chunk), on the join's partitioning, adds each
+   line's running state inside its chunk.
+
+Chunks bound the size of every window task; the lines are shuffled once, by
+(sequence, chunk), and only the chunk table (rows = lines / chunk) is
+windowed by sequence.  Results do not depend on the chunk size.  A scan may
+reuse the chunk column of an earlier one (``keep_chunk``/``chunk_column``),
+so chained scans keep one partitioning.
 """
 
 from __future__ import annotations
@@ -83,23 +88,8 @@ def segmented_scan(
         d = d.withColumns(values)
 
     part = [*keys, ck]
-    run = Window.partitionBy(*part).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(*part).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
-    back = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
-
-    local: dict[str, Column] = {}
-    for name in counts:
-        local[f"_l_c_{name}"] = F.sum(F.col(f"_in_c_{name}")).over(run)
-    for name in carries:
-        local[f"_l_v_{name}"] = F.last(F.col(f"_in_v_{name}"), ignorenulls=True).over(run)
-    for name in prior_carries:
-        local[f"_l_p_{name}"] = F.last(F.col(f"_in_p_{name}"), ignorenulls=True).over(before)
-    if row_number:
-        local["_l_rn"] = F.row_number().over(Window.partitionBy(*part).orderBy(F.col(order)))
-    for name in next_carries:
-        local[f"_l_n_{name}"] = F.last(F.col(f"_in_n_{name}"), ignorenulls=True).over(back)
-    d = d.withColumns(local)
 
+    # 1. Chunk summaries straight from the input (partial aggregation, no sort).
     def last_in_chunk(c: str) -> Column:
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
 
@@ -119,8 +109,9 @@ def segmented_scan(
         summary_aggs.append(F.count(F.lit(1)).alias("_s_rn"))
     if not summary_aggs:
         return df
-
     summary = d.groupBy(*part).agg(*summary_aggs)
+
+    # 2. State carried into each chunk: a window over the chunk table (one row per chunk).
     earlier = Window.partitionBy(*keys).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(*keys).orderBy(F.col(ck).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry: dict[str, Column] = {}
@@ -136,7 +127,24 @@ def segmented_scan(
         carry[f"_k_n_{name}"] = F.last(f"_s_n_{name}", ignorenulls=True).over(later)
     carried = summary.select(*part, *[v.alias(k) for k, v in carry.items()])
 
-    out = d.join(carried, part, "inner")
+    # 3. Attach the carried state to every line, then 4. run the local windows
+    # per chunk; the join's partitioning by (sequence, chunk) is the window's.
+    d = d.join(carried, part, "inner")
+    run = Window.partitionBy(*part).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*part).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
+    back = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    local: dict[str, Column] = {}
+    for name in counts:
+        local[f"_l_c_{name}"] = F.sum(F.col(f"_in_c_{name}")).over(run)
+    for name in carries:
+        local[f"_l_v_{name}"] = F.last(F.col(f"_in_v_{name}"), ignorenulls=True).over(run)
+    for name in prior_carries:
+        local[f"_l_p_{name}"] = F.last(F.col(f"_in_p_{name}"), ignorenulls=True).over(before)
+    if row_number:
+        local["_l_rn"] = F.row_number().over(Window.partitionBy(*part).orderBy(F.col(order)))
+    for name in next_carries:
+        local[f"_l_n_{name}"] = F.last(F.col(f"_in_n_{name}"), ignorenulls=True).over(back)
+    out = d.withColumns(local)
     final: dict[str, Column] = {}
     for name in counts:
         final[name] = (F.coalesce(F.col(f"_l_c_{name}"), F.lit(0)) + F.col(f"_k_c_{name}")).cast("bigint")
