@@ -116,3 +116,33 @@ def add_columns(df: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
         value = F.lit(s.default).cast(s.data_type)
         out = out.withColumn(s.name, value).withMetadata(s.name, {"comment": s.comment})
     return out
+
+
+RESCHEDULED_JOBS_SQL = """
+SELECT job_seq, bsp_code, job_name, job_type, job_status, frequency_type,
+       CASE WHEN hit THEN '1' ELSE quartz_reseted END AS quartz_reseted,
+       CASE WHEN hit THEN TIMESTAMP '2026-03-16 00:00:00' ELSE expected_starttime END AS expected_starttime
+FROM (
+  SELECT *, coalesce(bsp_code IN ('QX', 'ZV', 'KT', 'NR', 'WB', 'HJ') AND job_status = 'SCHEDULED'
+                     AND frequency_type <> 'AD_HOC' AND job_type <> 'PROCESS_NET_FARE'
+                     AND CAST(expected_starttime AS DATE) = DATE '2026-03-16', false) AS hit
+  FROM jobs)
+"""
+
+RESCHEDULED_NETFARE_JOBS_SQL = """
+SELECT job_seq, bsp_code, job_name, job_type, job_status, frequency_type,
+       CASE WHEN hit THEN '1' ELSE quartz_reseted END AS quartz_reseted,
+       CASE WHEN hit THEN TIMESTAMP '2026-03-16 00:00:00' ELSE expected_starttime END AS expected_starttime
+FROM (
+  SELECT *, coalesce(bsp_code IN ('QX', 'ZV', 'KT', 'NR', 'WB', 'HJ') AND job_status = 'SCHEDULED'
+                     AND job_type = 'PROCESS_NET_FARE'
+                     AND CAST(expected_starttime AS DATE) = DATE '2026-03-16', false) AS hit
+  FROM jobs)
+"""
+
+FLAGGED_JOBS_SQL = """
+SELECT job_seq, bsp_code, job_name, job_type, job_status, frequency_type,
+       CASE WHEN job_status = 'SCHEDULED' THEN '1' ELSE quartz_reseted END AS quartz_reseted,
+       expected_starttime
+FROM jobs
+"""

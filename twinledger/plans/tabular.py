@@ -206,6 +206,28 @@ def reconcile_scopes(spark: SparkSession, tables_dir: str, run: RunConfig = DEFA
     return reduce(DataFrame.unionByName, parts)
 
 
+def _campaign_sql() -> str:
+    from twinledger.operators.billing import RESOLVED_PERIODS_SQL, _REPORT_NAMES_SQL, _report_counts_sql
+
+    return f"""
+WITH periods AS ({RESOLVED_PERIODS_SQL}),
+counts AS ({_report_counts_sql()}),
+bal AS (SELECT bsp_code, run_date, count(*) AS n FROM ({balance.BALANCE_DIFFERENCES_SQL}) b
+        GROUP BY bsp_code, run_date)
+SELECT p.bsp_code, p.run_date, p.bill_period, names.report, CAST(coalesce(counts.n, 0) AS BIGINT) AS diff_rows
+FROM periods p CROSS JOIN {_REPORT_NAMES_SQL}
+LEFT JOIN counts ON counts.report = names.report AND counts.bsp_code = p.bsp_code
+ AND counts.bill_period = p.bill_period
+WHERE p.bill_period IS NOT NULL
+UNION ALL
+SELECT p.bsp_code, p.run_date, CAST(NULL AS VARCHAR), 'balance', CAST(coalesce(bal.n, 0) AS BIGINT)
+FROM periods p LEFT JOIN bal ON bal.bsp_code = p.bsp_code AND bal.run_date = p.run_date
+"""
+
+
+CAMPAIGN_COUNTS_SQL = _campaign_sql()
+
+
 def input_file_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate input load counts per market and day."""
     return status.input_file_status(read_table(spark, tables_dir, "input_files"))
@@ -270,7 +292,3 @@ def add_default_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline settlement summary rows with the newer schema's added columns and defaults."""
     baseline, _ = split_sides(read_table(spark, tables_dir, "settle_summary"))
     return updates.add_columns(baseline, SETTLE_SUMMARY_NEW_COLUMNS)
-
-
-def _day(d: dt.date) -> str:
-    return d.isoformat()
