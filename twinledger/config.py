@@ -98,6 +98,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def materialize(df):
+    """Cut ``df``'s lineage by checkpointing it into the session's checkpoint folder.
+
+    Used where one intermediate feeds several branches of a plan, so the
+    branches read the stored rows instead of recomputing them, and a lost
+    executor does not send the job back to the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
