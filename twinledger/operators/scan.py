@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.config import scan_chunk_lines
+from twinledger.operators.joins import join_null_safe
 
 _CHUNK = "_scan_chunk"
 
@@ -129,7 +130,8 @@ def segmented_scan(
 
     # 3. Attach the carried state to every line, then 4. run the local windows
     # per chunk; the join's partitioning by (sequence, chunk) is the window's.
-    d = d.join(carried, part, "inner")
+    # Null-safe, so sequences keyed by nullable columns keep their lines.
+    d = join_null_safe(d, carried, part, "inner")
     run = Window.partitionBy(*part).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*part).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
     back = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
