@@ -244,3 +244,18 @@ def test_csi_file_name_rules(spark):
         "AXQX000003.cap": ("AMEX", None), "cKT00000301": (None, "301"), "MC00001": ("MC", None),
         "TPWB00000505": ("TP", None), "TPWB00000501": ("0000", None), "000ZUNPY0047": ("00", None), "ABCD": (None, None),
     }
+
+
+def test_batch_on_one_side_only_is_listed_with_its_groups(spark, data_root):
+    lay = csi.CsiLayout.of(layout(spark, data_root))
+    base = dish_file([1, 2])
+    cand = dish_file([1, 2])[:-3] + [rec("CBT", width=168), rec("CBH", {55: "AGENT002"}, 168),
+                                      rec("CBR", {12: f"{7:014d}"}, 168), rec("CBT", width=168),
+                                      rec("CIT", width=168), rec("CFT", width=168)]
+    lines = lines_df(spark, "baseline", "/b/DC000001", base).unionByName(
+        lines_df(spark, "candidate", "/c/X/DC000001", cand)
+    )
+    batches = csi.batch_lines(lines)
+    groups = csi.group_payments(csi.group_lines(batches, lay))
+    got = [tuple(r) for r in csi.csi_section_presence(lines, batches, groups).collect()]
+    assert got == [("DC000001", "1/AIR01/AGENT002/1", "N", "Y", 1)]
