@@ -17,6 +17,7 @@ from twinledger.functions.text import (
 from twinledger.functions.nulls import (
     differs_null_as_zero,
     differs_unknown_false,
+    mask_by_mode,
     masked,
     zero_if_null,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "file_kind",
     "hot_record_type",
     "is_blank_line",
+    "mask_by_mode",
     "masked",
     "record_type_for",
     "strip_spaces",
