@@ -191,3 +191,32 @@ def test_added_columns_carry_default_and_description(spark):
 
 def test_shared_dir_comes_from_the_session(spark):
     assert config.shared_dir(spark) == spark.conf.get(config.OUTPUT_DIR_CONF)
+
+
+def test_csi_outputs_need_a_format_in_effect_that_day(spark):
+    from twinledger.sources.manifest import select_csi_outputs
+
+    day = dt.datetime(2026, 3, 16, 8, 0)
+    log = spark.createDataFrame(
+        [
+            (1, "QX", "/o/", "A1", "CSI", "COMPLETED", "P1", 10, day),
+            (2, "QX", "/o/", "A2", "CSI", "COMPLETED", "P2", 10, day),
+            (3, "QX", "/o/", "A3", "CSI", "COMPLETED", "P3", 10, day),
+            (4, "QX", "/o/", "A4", "CSI", "COMPLETED", "P1", 0, day),
+            (5, "ZV", "/o/", "A5", "CSI", "COMPLETED", "P1", 10, day),
+        ],
+        "report_seq bigint, bsp_code string, location string, distributed_name string, output_group string, "
+        "status string, parti_code string, file_size bigint, create_date timestamp_ntz",
+    )
+    pca = spark.createDataFrame([(1, "P1", "QX"), (2, "P2", "QX"), (3, "P3", "QX")], "pca_seq bigint, pca_code string, bsp_code string")
+    fmt = spark.createDataFrame(
+        [
+            (1, 1, dt.date(2026, 3, 1), None),
+            (2, 1, dt.date(2026, 3, 1), dt.date(2026, 3, 16)),
+            (3, 1, dt.date(2026, 3, 1), dt.date(2026, 3, 15)),
+        ],
+        "pca_seq bigint, glbpca_fmt_seq bigint, effective_from date, effective_to date",
+    )
+    glb = spark.createDataFrame([(1, "CSI")], "glbpca_fmt_seq bigint, file_format string")
+    got = sorted(r["path"] for r in select_csi_outputs(log, pca, fmt, glb, "QX", dt.date(2026, 3, 16)).collect())
+    assert got == ["/o/A1", "/o/A2"]
