@@ -7,7 +7,6 @@ session's shared folder (see ``config.shared_dir``).
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
