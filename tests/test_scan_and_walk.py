@@ -112,3 +112,36 @@ def test_walk_accounts_for_every_record_once(bt, ct):
     assert sorted(seen_b) == list(range(len(b)))
     assert sorted(seen_c) == list(range(len(c)))
     assert all(s.baseline.record_type == s.candidate.record_type for s in steps if s.kind == "matched")
+
+
+def test_hot_alignment_accounts_for_every_record_on_real_files(spark, data_root):
+    from twinledger.config import DEFAULT_RUN
+    from twinledger.operators import hot
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/file_lines.parquet")
+    layout = hot.HotLayout.of(spark.read.parquet(f"{data_root}/sf0.001/record_layout.parquet"))
+    kept = hot.keep_last_section_lines(hot.hot_sections(lines))
+    paired = hot.paired_lines(kept, layout, DEFAULT_RUN)
+    pairs = hot.section_pairs(paired)
+    steps = hot.align_hot_records(kept, pairs, paired, layout, DEFAULT_RUN)
+    differing = pairs.where(
+        (F.col("baseline_lines") > 0) & (F.col("candidate_lines") > 0) & ~F.col("identical")
+    ).collect()
+    seen_b, seen_c = {}, {}
+    for r in steps.collect():
+        key = (r["file_key"], r["agent"], r["section"])
+        if r["baseline_line_no"] is not None:
+            seen_b.setdefault(key, []).append(r["baseline_line_no"])
+        if r["candidate_line_no"] is not None:
+            seen_c.setdefault(key, []).append(r["candidate_line_no"])
+    short = {
+        (r["file_key"], r["agent"], r["section"])
+        for r in paired.where(F.length("b_line") <= align.SHORT_LINE).collect()
+    }
+    assert differing
+    for p in differing:
+        key = (p["file_key"], p["agent"], p["section"])
+        b, c = seen_b.get(key, []), seen_c.get(key, [])
+        assert len(b) == len(set(b)) and len(c) == len(set(c))
+        if key not in short:
+            assert len(b) == p["baseline_lines"] and len(c) == p["candidate_lines"]
