@@ -28,6 +28,18 @@ from pyspark.sql import functions as F
 
 from twinledger.config import RECORD_WIDTH
 
+# Most field rows a layout may have; layouts are collected to the driver to build expressions.
+MAX_LAYOUT_ROWS = 100_000
+
+
+def collect_layout(layout: DataFrame, columns) -> list:
+    """The layout's rows (selected columns), refusing a table too large to be a layout."""
+    rows = layout.select(*columns).limit(MAX_LAYOUT_ROWS + 1).collect()
+    if len(rows) > MAX_LAYOUT_ROWS:
+        raise ValueError(f"a layout has at most {MAX_LAYOUT_ROWS} field rows; this table has more")
+    return rows
+
+
 LAYOUT_COLUMNS = (
     "format", "record_type", "field", "position", "length", "compare", "old_value", "new_value",
     "comment", "comment_desc", "is_agent", "is_airline", "is_doc_num", "is_date", "check_canx",
@@ -100,7 +112,10 @@ def load_layout(spark: SparkSession, path: str, format_name: str) -> DataFrame:
 
 
 def record_rules(layout: DataFrame) -> DataFrame:
-    """One row per (format, record_type) with its record-level rules."""
+    """One row per (format, record_type) with its record-level rules.
+
+    A record rule holds for the type when any of the type's field rows states it.
+    """
     return layout.groupBy("format", "record_type").agg(
         F.max("check_canx").alias("check_canx"),
         F.max("canx_field").alias("canx_field"),
@@ -117,13 +132,14 @@ def canx_fields(layout: DataFrame) -> DataFrame:
     Columns: format, record_type, canx_position, canx_length, canx_tag.  The
     tag is the record comment followed by a space and its description.
     """
-    rules = layout.where(F.col("check_canx") & (F.col("field") == F.col("canx_field")))
-    return rules.select(
-        "format",
-        "record_type",
-        F.col("position").alias("canx_position"),
-        F.col("length").alias("canx_length"),
+    rules = record_rules(layout).where(F.col("check_canx")).select(
+        "format", "record_type", F.col("canx_field").alias("field"),
         F.concat_ws(" ", F.col("record_comment"), F.col("record_comment_desc")).alias("canx_tag"),
+    )
+    fields = layout.select("format", "record_type", "field", "position", "length")
+    return fields.join(rules, ["format", "record_type", "field"], "inner").select(
+        "format", "record_type",
+        F.col("position").alias("canx_position"), F.col("length").alias("canx_length"), "canx_tag",
     ).dropDuplicates(["format", "record_type"])
 
 
