@@ -257,3 +257,15 @@ def test_batch_on_one_side_only_is_listed_with_its_groups(spark, data_root):
     groups = csi.group_payments(csi.group_lines(batches, lay))
     got = [tuple(r) for r in csi.csi_section_presence(lines, batches, groups).collect()]
     assert got == [("DC000001", "1/AIR01/AGENT002/1", "N", "Y", 1)]
+
+
+def test_stored_sections_round_trip_and_read_by_ticket(spark, tmp_path):
+    from twinledger.plans.hot import write_sections
+
+    df = lines_df(spark, "baseline", HOT_B, hot_file())
+    sections = hot.sectionize_hot(df)
+    stored = write_sections(sections, str(tmp_path / "sections"))
+    cols = list(hot.SECTION_COLUMNS)
+    assert sorted(tuple(r) for r in stored.select(*cols).collect()) == sorted(tuple(r) for r in sections.collect())
+    one = stored.where((F.col("file_name") == "QXHOT1") & (F.col("section") == "DOC0000002"))
+    assert [r["line_no"] for r in one.orderBy("line_no").collect()] == [4, 5, 6]
