@@ -9,12 +9,12 @@ defaults describe the standard replay campaign; every job accepts its own
 from __future__ import annotations
 
 import datetime as dt
-import os
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Markets replayed by the standard campaign.
 DEFAULT_MARKETS = ("QX", "ZV", "KT", "NR", "WB", "HJ")
@@ -67,48 +67,42 @@ def scan_chunk_lines(spark: SparkSession) -> int:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """A folder every executor can reach, for results and lineage cuts.
+    """A folder every executor can reach, for results and stored intermediates.
 
-    Uses ``twinledger.output.dir`` if set, else a folder under the
-    cluster's ``spark.checkpoint.dir``.  Only when neither is set (local runs
-    and tests) does it create a fresh local folder and record it in the
-    session, so later calls in the same session reuse it.
+    Uses ``twinledger.output.dir`` if set, else a folder under the cluster's
+    ``spark.checkpoint.dir``.  A local session without either gets a fresh
+    local folder, recorded in the session so later calls reuse it; any other
+    session must name a shared folder.
     """
     out = spark.conf.get(OUTPUT_DIR_CONF, None)
     if out:
         return out.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        out = ckpt.rstrip("/") + "/twinledger"
-    else:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        out = shared.rstrip("/") + "/twinledger"
+    elif re.match(r"local($|\[)", spark.sparkContext.master):
         out = tempfile.mkdtemp(prefix="twinledger-")
+    else:
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     spark.conf.set(OUTPUT_DIR_CONF, out)
     return out
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one only if unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    target = conf or os.path.join(shared_dir(spark), "checkpoints")
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the shared folder for one job's output."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Cut ``df``'s lineage by checkpointing it into the session's checkpoint folder.
+def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Store ``df`` as Parquet in the shared folder and return the stored table.
 
-    Used where one intermediate feeds several branches of a plan, so the
-    branches read the stored rows instead of recomputing them, and a lost
-    executor does not send the job back to the raw input.
+    For an intermediate with several readers: they read the columns they need
+    instead of recomputing it, and a lost executor does not send the job back
+    to the raw input.  The folder is removed when the session's JVM ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared folder for one job's output."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
