@@ -9,10 +9,10 @@ with nothing.  Documents are linked when 100 * |A and B| >= 80 * |A or B|.
    later rounds fill only bins that are still empty; the last rounds aim at
    one bin each, so every bin fills, also for small sets.
 2. Equal sets are merged.  Sets that agree on all rows of a band share a bucket.
-3. In a bucket every set is compared with the bucket's first one, which joins
-   a large group at the cost of one pair per member.  After that only pairs
+3. In a bucket every set is compared with the most central one, which joins a
+   large group at the cost of one pair per member.  After that only pairs
    whose components still differ are compared.
-4. Sketch bits drop pairs that are clearly apart; all others are checked on
+4. The sketches drop pairs that are clearly apart; all others are checked on
    their full sets.
 
 A pair at exactly the limit is missed with a probability of 3e-6 (no shared
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,14 @@ from twinledger.llm.text import ascii_lower, whole_text, words
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
-COORDINATES = 192
+COORDINATES = 512
 BANDS = 32
 BAND_ROWS = 5
-# Of 192 sketch bits, similar sets differ in 19 on average; more than 45 is six deviations away.
-MOST_BITS_APART = 45
+# Four bits of each coordinate are kept.  At the limit 96 of the 512 differ on average; 136 is 4.5 deviations away.
+MOST_CODES_APART = 136
+# Of the lowest bits alone 51 differ on average; 82 is as far away.
+MOST_BITS_APART = 82
+EMPTY = np.iinfo("u8").max
 SEEDS = np.random.default_rng(20).integers(1, 2**63, 2 * COORDINATES, dtype="u8") | np.uint64(1)
 BAND_FACTORS = np.random.default_rng(21).integers(1, 2**63, BAND_ROWS, dtype="u8") | np.uint64(1)
 
@@ -65,30 +69,40 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The ``COORDINATES`` values of a non-empty set of 64-bit hashes."""
-    out = np.full(COORDINATES, np.iinfo("u8").max, "u8")
-    for turn, seed in enumerate(SEEDS):
-        hashes = _mixed(shingles * seed)
-        values = (hashes & np.uint64(2**48 - 1)) | np.uint64(turn << 48)
-        if turn < COORDINATES:
-            np.minimum.at(out, ((hashes >> np.uint64(48)) * np.uint64(COORDINATES)) >> np.uint64(16), values)
-        else:
-            out[turn - COORDINATES] = min(out[turn - COORDINATES], values.min())
-        if out.max() < np.iinfo("u8").max:
+    """The ``COORDINATES`` values of a non-empty set of 64-bit hashes.
+
+    Values start with their round, so several rounds can be placed at once.
+    """
+    out = np.full(COORDINATES, EMPTY, "u8")
+    at_once = max(1, 2 * COORDINATES // len(shingles))
+    for turn in range(0, COORDINATES, at_once):
+        rounds = np.arange(turn, min(turn + at_once, COORDINATES), dtype="u8")[:, None]
+        hashes = _mixed(shingles * SEEDS[rounds])
+        bins = ((hashes >> np.uint64(48)) * np.uint64(COORDINATES)) >> np.uint64(16)
+        np.minimum.at(out, bins.ravel(), ((hashes & np.uint64(2**48 - 1)) | (rounds << np.uint64(48))).ravel())
+        if out.max() < EMPTY:
             return out
+    for place in np.flatnonzero(out == EMPTY):
+        out[place] = _mixed(shingles * SEEDS[COORDINATES + place]).min() >> np.uint64(1)
     return out
 
 
+def codes(values: np.ndarray) -> np.ndarray:
+    """Four bits of every coordinate, packed into 64-bit integers."""
+    small = (values & np.uint64(15)).astype("u1")
+    return (small[::2] | (small[1::2] << 4)).view("u8")
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x).view("i8")
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_key, bits and bands of every row, stored."""
+    """doc_id, text_key, n_shingles, set_key, bits, codes and bands of every row, stored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, bits, bands = [], [], [], []
+            counts, keys, bits, packed, bands = [], [], [], [], []
             lists = batch.column(2)
             ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy().view("u8")
             for a, b in zip(ends[:-1], ends[1:]):
@@ -96,26 +110,40 @@ def signatures(docs: DataFrame) -> DataFrame:
                 counts.append(len(distinct))
                 keys.append(hashlib.md5(distinct.tobytes()).digest())
                 if not len(distinct):
-                    bits.append([0, 0, 0])
+                    bits.append([])
+                    packed.append([])
                     bands.append([])
                     continue
                 values = sketch(distinct)
                 bits.append(_signed(np.packbits((values & np.uint64(1)).astype(bool)).view("u8")).tolist())
+                packed.append(_signed(codes(values)).tolist())
                 rows = values[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS) * BAND_FACTORS
                 bands.append(_signed(_mixed(rows.sum(axis=1, dtype="u8") + np.arange(BANDS, dtype="u8"))).tolist())
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(bits, longs), pa.array(bands, longs)],
-                ["doc_id", "text_key", "n_shingles", "set_key", "bits", "bands"],
+                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(bits, longs), pa.array(packed, longs), pa.array(bands, longs)],
+                ["doc_id", "text_key", "n_shingles", "set_key", "bits", "codes", "bands"],
             )
 
-    schema = "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, bits array<bigint>, bands array<bigint>"
+    schema = "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, bits array<bigint>, codes array<bigint>, bands array<bigint>"
     rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text"))
     return config.materialize(with_shingles(rows).mapInArrow(run, schema), "signatures")
 
 
-def _bits_apart(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(1, COORDINATES // 64)), F.bit_count(F.get(a, 0).bitwiseXOR(F.get(b, 0))))
+def _bits_close(a: str, b: str) -> Column:
+    """Whether few enough of the coordinates' lowest bits differ: a quick first test."""
+    apart = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(COORDINATES // 64)]
+    return reduce(Column.__add__, apart) <= MOST_BITS_APART
+
+
+def _codes_close(a: str, b: str) -> Column:
+    """Whether few enough of the coordinates' four-bit codes differ."""
+
+    def apart(x: Column, y: Column) -> Column:
+        either = x.bitwiseXOR(y).bitwiseOR(F.shiftrightunsigned(x.bitwiseXOR(y), 1))
+        return F.bit_count(either.bitwiseOR(F.shiftrightunsigned(either, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+
+    return F.aggregate(F.zip_with(a, b, apart), F.lit(0), lambda total, x: total + x) <= MOST_CODES_APART
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -136,41 +164,58 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _common_buckets(sets: DataFrame) -> DataFrame:
+    """bucket, node and first of every set in a bucket with others.
+
+    ``first`` is the bucket's set that shares most buckets with most others:
+    in a group of edited copies, the text that they were made from.
+    """
+    members = sets.select(F.explode("bands").alias("bucket"), "node")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = config.materialize(members.join(sizes, "bucket"), "shared_buckets")
+    central = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    firsts = shared.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("first"))
+    return config.materialize(shared.drop("n").join(firsts, "bucket"), "bucket_firsts")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, text_key, n_shingles, component_id (smallest linked doc_id) and kept of every row."""
     rows = signatures(docs)
     sets = config.materialize(
-        rows.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("text_key", "bits", "bands")).alias("s")).select("set_key", F.col("s.text_key").alias("node"), "s.bits", "s.bands"),
+        rows.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("text_key", "bits", "codes", "bands")).alias("s")).select("set_key", F.col("s.text_key").alias("node"), "s.bits", "s.codes", "s.bands"),
         "shingle_set_classes",
     )
-    members = sets.select(F.explode("bands").alias("bucket"), "node", "bits")
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = config.materialize(members.join(firsts, "bucket"), "shared_buckets")
-
-    first_bits = sets.select(F.col("node").alias("first"), F.col("bits").alias("first_bits"))
-    with_first = shared.where("node <> first").select("first", "node", "bits").distinct().join(first_bits, "first")
-    close = with_first.where(_bits_apart("bits", "first_bits") <= MOST_BITS_APART)
-    links = config.materialize(similar_pairs(close.select(F.col("first").alias("a"), F.col("node").alias("b")), docs), "similar_pairs")
+    buckets = _common_buckets(sets)
+    sketches = lambda name: sets.select(F.col("node").alias(name), F.col("bits").alias(f"{name}_bits"), F.col("codes").alias(f"{name}_codes"), F.col("bands").alias(f"{name}_bands"))
+    with_first = buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    close = with_first.join(sketches("a"), "a").join(sketches("b"), "b").where(_bits_close("a_bits", "b_bits") & _codes_close("a_codes", "b_codes"))
+    links = config.materialize(similar_pairs(close, docs), "similar_pairs")
 
     found = connected_components(links)
     component = lambda name, of: found.select(F.col("node").alias(of), F.col("component").alias(name))
-    labelled = (
-        shared.join(component("c", "node"), "node", "left")
+    labelled = config.materialize(
+        buckets.join(component("c", "node"), "node", "left")
         .join(component("fc", "first"), "first", "left")
-        .withColumn("c", F.coalesce("c", "node"))
-        .withColumn("fc", F.coalesce("fc", "first"))
+        .select("bucket", "node", F.coalesce("c", "node").alias("c"), F.coalesce("fc", "first").alias("fc"), (F.col("node") == F.col("first")).alias("is_first")),
+        "labelled_buckets",
     )
-    labelled = config.materialize(labelled, "labelled_buckets")
-    apart = labelled.where("c <> fc").select("bucket", F.col("node").alias("a"), F.col("bits").alias("a_bits"), F.col("c").alias("ac"))
-    others = labelled.where("node <> first").select("bucket", F.col("node").alias("b"), F.col("bits").alias("b_bits"), F.col("c").alias("bc"), (F.col("c") != F.col("fc")).alias("b_apart"))
-    rest = apart.join(
-        others,
-        (apart["bucket"] == others["bucket"]) & (F.col("ac") != F.col("bc")) & (~F.col("b_apart") | (F.col("a") < F.col("b"))) & (_bits_apart("a_bits", "b_bits") <= MOST_BITS_APART),
+    apart = labelled.where("c <> fc")
+    others = labelled.where("NOT is_first").join(apart.select("bucket").distinct(), "bucket", "left_semi")
+    side = lambda df, name: df.select("bucket", F.col("node").alias(name), F.col("c").alias(f"{name}_c"), (F.col("c") != F.col("fc")).alias(f"{name}_apart")).join(sketches(name), name)
+    # Every pair of sets in different components is compared in the first bucket that both share.
+    rest = side(apart, "a").withColumnRenamed("bucket", "a_bucket").join(
+        side(others, "b"),
+        (F.col("a_bucket") == F.col("bucket"))
+        & (F.col("a_c") != F.col("b_c"))
+        & (~F.col("b_apart") | (F.col("a") < F.col("b")))
+        & _bits_close("a_bits", "b_bits")
+        & (F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("bucket"))
+        & _codes_close("a_codes", "b_codes"),
     )
     links = links.unionByName(similar_pairs(rest, docs))
 
     classes = sets.select("set_key", "node").join(connected_components(links), "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
-    rows = rows.drop("bits", "bands").join(config.materialize(classes, "set_components"), "set_key", "left")
+    rows = rows.drop("bits", "codes", "bands").join(config.materialize(classes, "set_components"), "set_key", "left")
     smallest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(config.materialize(smallest, "component_ids"), "component", "left").select(
         "doc_id",
