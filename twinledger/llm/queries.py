@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger import config
-from twinledger.llm import byte_bpe, exact_dedup, line_quality, mixing, near_dedup, piece_counts, quality_rules, sharding, token_store
+from twinledger.llm import byte_bpe, exact_dedup, line_quality, mixing, near_dedup, piece_counts, quality_rules, repeated_spans, sharding, token_store
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +50,13 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(documents(spark, tables_dir))
 
 
+def cut_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its strings of 100 bytes that occur earlier."""
+    return repeated_spans.remove_repeated_spans(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
     return mixing.words_taken(documents(spark, tables_dir))
