@@ -78,7 +78,7 @@ class PieceCounter:
         parts = parts if parts[0] else parts[1:]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        for word in set(parts) - self.words.keys():
+        for word in {word for word in parts if word not in self.words}:
             self.words[word] = self.word(WORD_START + word)
         found = [self.words[word] for word in parts]
         return sum(count for count, _ in found), sum(score for _, score in found)

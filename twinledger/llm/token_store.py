@@ -81,7 +81,7 @@ class WordEncoder:
         split = [None if any(c + " " in text for c in BLANKS) else text.split(" ") for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        self._learn({w for parts in split if parts for w in parts[1:]} - self.words.keys())
+        self._learn({w for parts in split if parts for w in parts[1:] if w not in self.words})
         heads = self._encode([parts[0] if parts else text for text, parts in zip(texts, split)])
         return [ids.tobytes() + b"".join(map(self.words.__getitem__, (parts or [])[1:])) for ids, parts in zip(heads, split)]
 
