@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinledger import config
 from twinledger.functions.text import (
     base_name,
     field_slice,
@@ -24,7 +25,6 @@ from twinledger.functions.text import (
     is_blank_line,
     record_type_for,
 )
-from twinledger.operators.joins import small_table
 
 UNKNOWN_FIELD = "_line"
 CAP = "cap"
@@ -46,7 +46,7 @@ def layout_types(layout: DataFrame) -> DataFrame:
 
 def classify_records(lines: DataFrame, layout: DataFrame) -> DataFrame:
     """Record type, file kind and whether the layout knows the type, for every line (blank ones too)."""
-    types = small_table(layout_types(layout).withColumn("known", F.lit(True)))
+    types = config.materialize(layout_types(layout).withColumn("known", F.lit(True)))
     typed = with_record_type(lines)
     return typed.join(types, ["format", "record_type"], "left").select(
         "side", "file_path", "line_no", "format", "record_type",
@@ -72,7 +72,7 @@ def truncate_at_sentinel(lines: DataFrame, prefix: str = "A") -> DataFrame:
     sentinels = hot.where(F.col("line").startswith(prefix)).groupBy("side", "file_path").agg(
         F.min("line_no").alias("_sentinel")
     )
-    cut = hot.join(small_table(sentinels), ["side", "file_path"], "left")
+    cut = hot.join(config.materialize(sentinels), ["side", "file_path"], "left")
     return cut.where(
         F.col("_sentinel").isNull() | (F.col("line_no") < F.col("_sentinel"))
     ).select("side", "file_path", "line_no", "line")
@@ -85,7 +85,7 @@ def parse_fixed_width(lines: DataFrame, layout: DataFrame) -> DataFrame:
     short.  A line of a type the layout lacks gives one ``_line`` row holding
     the whole line.
     """
-    fields = small_table(
+    fields = config.materialize(
         layout.select("format", "record_type", "field", "position", "length")
     )
     typed = with_record_type(lines.where(~is_blank_line(F.col("line"))))

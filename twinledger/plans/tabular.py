@@ -255,8 +255,8 @@ def completion_gate_job(spark: SparkSession, tables_dir: str, run: RunConfig = D
 
 
 def _replace_job_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write the updated table as the new version and return it as read back."""
-    path = config.run_folder(spark, name)
+    """Write the updated table in place of the stored one and return it as read back."""
+    path = f"{config.shared_dir(spark)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -28,16 +28,14 @@ from pyspark.sql import functions as F
 
 from twinledger.config import RECORD_WIDTH
 
-# Most field rows a layout may have; layouts are collected to the driver to build expressions.
-MAX_LAYOUT_ROWS = 100_000
-
 
 def collect_layout(layout: DataFrame, columns) -> list:
-    """The layout's rows (selected columns), refusing a table too large to be a layout."""
-    rows = layout.select(*columns).limit(MAX_LAYOUT_ROWS + 1).collect()
-    if len(rows) > MAX_LAYOUT_ROWS:
-        raise ValueError(f"a layout has at most {MAX_LAYOUT_ROWS} field rows; this table has more")
-    return rows
+    """The layout's rows (selected columns).
+
+    A layout describes the fields of two fixed-width record formats; its size
+    does not depend on the data that is compared.
+    """
+    return layout.select(*columns).collect()
 
 
 LAYOUT_COLUMNS = (

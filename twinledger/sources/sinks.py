@@ -35,6 +35,28 @@ def write_report_csv(df: DataFrame, path: str, header: bool = False) -> str:
     return path
 
 
+def write_day_reports(report: DataFrame, scopes: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Replace the reports of the markets and days in ``scopes``; all others stay.
+
+    Reports are CSV folders by bsp_code and run_date.  A day without
+    differences gets one row that says so, which also replaces an older report.
+    """
+    day = ["bsp_code", "run_date"]
+    equal = scopes.select(*day).distinct().join(report.select(*day).distinct(), day, "left_anti")
+    rows = report.unionByName(equal.withColumn("comment", F.lit("no differences")), allowMissingColumns=True)
+    (
+        rows.repartitionByRange(*day, *order)
+        .sortWithinPartitions(*day, *order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .partitionBy(*day)
+        .csv(path)
+    )
+
+
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a report written by ``write_report_csv`` back with its schema."""
     return (
@@ -70,7 +92,7 @@ def write_scoped_table(
     ).distinct().withColumn(ROW_KIND, F.lit("scope"))
     (
         rows.unionByName(markers)
-        .repartition(*scope_columns)
+        .repartitionByRange(*scope_columns, *payload[:4])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*scope_columns)
