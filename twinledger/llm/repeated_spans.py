@@ -27,14 +27,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger import config
 from twinledger.llm.text import whole_text
 
 LENGTH = 100
-ANCHOR = 24
+ANCHOR = 36
 BASE = 0x9E3779B97F4A7C15
 ROWS_AT_ONCE = 1 << 18
 
@@ -130,22 +130,24 @@ def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return keyed.join(lists, keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["crc"] == F.col("_crc")), how).drop("_id", "_crc")
 
 
-def _later_than_first(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that are not their group's earliest, and those that are."""
-    where: Column = F.struct("doc_id", "crc", "start")
-    firsts = config.materialize(rows.groupBy(*keys).agg(F.min(where).alias("first")), "first_places")
-    marked = rows.join(firsts, keys)
-    return marked.where(~where.eqNullSafe(F.col("first"))), marked.where(where.eqNullSafe(F.col("first")))
+def _with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with ``is_first``, true for the earliest of each group.
+
+    The rows are dealt by their keys once, for the minimum and for the join.
+    """
+    rows = rows.repartition(*keys)
+    where = F.struct("doc_id", "crc", "start")
+    firsts = rows.groupBy(*keys).agg(F.min(where).alias("first"))
+    return rows.join(firsts, keys).withColumn("is_first", where.eqNullSafe(F.col("first"))).drop("first")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, crc, start and end of stretches to remove; they may overlap."""
-    found = anchored_runs(docs)
+    found = anchored_runs(docs).repartition("anchor")
     groups = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("bytes") != F.max("bytes")).alias("differs")).where("n > 1").drop("n")
-    repeated = config.materialize(found.join(config.materialize(groups, "repeated_anchors"), "anchor"), "repeated_runs")
-    later, first = _later_than_first(repeated, ["anchor", "bytes"])
-    windows = config.materialize(_windows(docs, first.where("differs")), "named_windows")
-    later_windows, _ = _later_than_first(windows, ["name"])
+    repeated = config.materialize(_with_first(found.join(groups, "anchor"), ["anchor", "bytes"]), "repeated_runs")
+    windows = _with_first(_windows(docs, repeated.where("is_first AND differs")), ["name"])
+    later, later_windows = repeated.where("NOT is_first"), windows.where("NOT is_first")
     span = lambda rows, n: rows.select("doc_id", "crc", "start", (F.col("start") + n + (LENGTH - 1)).alias("end"))
     return span(later, F.col("windows")).unionByName(span(later_windows, F.lit(1)))
 
