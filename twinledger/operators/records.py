@@ -6,10 +6,8 @@ characters 1-3 plus 12-13 for HOT and characters 1-3 for CSI.
 
 Per-file results (sentinel positions, first lines, formats) are computed with
 partial aggregation, so a huge file costs one row per map task.  They hold
-one row per file, so they are joined back as broadcasts built from their
-collected rows (``joins.small_table``, bounded; past the bound the join stays
-a shuffle join whose skewed partitions adaptive execution splits) and the
-line table is never shuffled by file.
+one row per file and are stored before they are joined back, so the planner
+knows their size and can choose the join.
 """
 
 from __future__ import annotations
