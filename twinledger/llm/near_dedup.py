@@ -130,6 +130,11 @@ def signatures(docs: DataFrame) -> DataFrame:
     return config.materialize(with_shingles(rows).mapInArrow(run, schema), "signatures")
 
 
+def _sizes_close(a: str, b: str) -> Column:
+    """Whether two sets of these sizes can be similar at all."""
+    return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
+
+
 def _bits_close(a: str, b: str) -> Column:
     """Whether few enough of the coordinates' lowest bits differ: a quick first test."""
     apart = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(COORDINATES // 64)]
@@ -182,13 +187,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, text_key, n_shingles, component_id (smallest linked doc_id) and kept of every row."""
     rows = signatures(docs)
     sets = config.materialize(
-        rows.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("text_key", "bits", "codes", "bands")).alias("s")).select("set_key", F.col("s.text_key").alias("node"), "s.bits", "s.codes", "s.bands"),
+        rows.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("text_key", "n_shingles", "bits", "codes", "bands")).alias("s"))
+        .select("set_key", F.col("s.text_key").alias("node"), "s.n_shingles", "s.bits", "s.codes", "s.bands"),
         "shingle_set_classes",
     )
     buckets = _common_buckets(sets)
-    sketches = lambda name: sets.select(F.col("node").alias(name), F.col("bits").alias(f"{name}_bits"), F.col("codes").alias(f"{name}_codes"), F.col("bands").alias(f"{name}_bands"))
+    sketches = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"), F.col("codes").alias(f"{name}_codes"), F.col("bands").alias(f"{name}_bands"))
     with_first = buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    close = with_first.join(sketches("a"), "a").join(sketches("b"), "b").where(_bits_close("a_bits", "b_bits") & _codes_close("a_codes", "b_codes"))
+    close = with_first.join(sketches("a"), "a").join(sketches("b"), "b").where(_sizes_close("a_n", "b_n") & _bits_close("a_bits", "b_bits") & _codes_close("a_codes", "b_codes"))
     links = config.materialize(similar_pairs(close, docs), "similar_pairs")
 
     found = connected_components(links)
@@ -208,6 +214,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         (F.col("a_bucket") == F.col("bucket"))
         & (F.col("a_c") != F.col("b_c"))
         & (~F.col("b_apart") | (F.col("a") < F.col("b")))
+        & _sizes_close("a_n", "b_n")
         & _bits_close("a_bits", "b_bits")
         & (F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("bucket"))
         & _codes_close("a_codes", "b_codes"),
