@@ -161,9 +161,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield packed()
 
     order = [F.col("doc_id"), F.xxhash64("frame")]
+    # Stored first: dealing rows by range reads them twice.
+    frames = encode_documents(docs, tokenizer_file, end_id).mapInArrow(compress, "doc_id bigint, n_tokens bigint, frame binary")
     (
-        encode_documents(docs, tokenizer_file, end_id)
-        .mapInArrow(compress, "doc_id bigint, n_tokens bigint, frame binary")
+        config.materialize(frames, "token_frames")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(pack, BLOCK_SCHEMA)
