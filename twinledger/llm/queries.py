@@ -7,7 +7,11 @@ variable TOKENIZER_DIR), a folder that every executor must have.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,15 @@ from twinledger import config
 from twinledger.llm import byte_bpe, exact_dedup, line_quality, mixing, near_dedup, piece_counts, quality_rules, repeated_spans, sharding, token_store
 
 
+@lru_cache(maxsize=None)
+def ship_package(application: str, context: SparkContext) -> None:
+    """Give the executors' Python workers this package, once per application."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    context.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), "twinledger"), "zip", root, "twinledger"))
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark.sparkContext.applicationId, spark.sparkContext)
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
