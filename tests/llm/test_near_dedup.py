@@ -14,13 +14,13 @@ from twinledger.llm.components import connected_components
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, size: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-    return frozenset(tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))) if words else frozenset()
+    return frozenset(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
-def plain_components(rows: list[tuple]) -> list[tuple]:
-    sets = [shingles(text) for _, text in rows]
+def plain_components(rows: list[tuple], size: int = 5) -> list[tuple]:
+    sets = [shingles(text, size) for _, text in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j in range(i):
@@ -46,19 +46,20 @@ def chains_of_edits() -> list[tuple]:
     return rows
 
 
-def check(spark, rows: list[tuple]) -> None:
+def check(spark, rows: list[tuple], size: int) -> None:
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
-    got = near_dedup.near_duplicates(docs).collect()
-    assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got), key=repr) == plain_components(rows)
+    got = near_dedup.near_duplicates(docs, size).collect()
+    assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got), key=repr) == plain_components(rows, size)
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
 def test_components_match_all_pairs(spark):
-    check(spark, chains_of_edits())
+    check(spark, chains_of_edits(), 4)
+    check(spark, chains_of_edits(), 5)
 
 
 def test_odd_rows(spark, odd_rows, odd_docs, no_docs):
-    check(spark, [row[:2] for row in odd_rows])
+    check(spark, [row[:2] for row in odd_rows], 4)
     assert near_dedup.near_duplicates(no_docs).count() == 0
     left = near_dedup.drop_near_duplicates(odd_docs)
     assert left.columns == odd_docs.columns

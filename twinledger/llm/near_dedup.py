@@ -1,8 +1,8 @@
 """Near-duplicate documents by fast similarity sketching, banding and exact checks.
 
-Texts are compared as sets of four-word shingles, A-Z lower-cased; a text of
-fewer words is one shingle and a text without words has none and is linked
-with nothing.  Documents are linked when 100 * |A and B| >= 80 * |A or B|.
+Texts are compared as sets of shingles of ``shingle_words`` words, A-Z
+lower-cased; a text of fewer words is one shingle and a text without words has
+none and is linked with nothing.  Documents are linked when 100 * |A and B| >= 80 * |A or B|.
 
 1. Each set gets a sketch of ``COORDINATES`` values.  In every round each
    shingle is hashed into one bin with a value, the smallest value wins, and
@@ -35,7 +35,7 @@ from twinledger import config
 from twinledger.llm.components import connected_components
 from twinledger.llm.text import ascii_lower, whole_text, words
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COORDINATES = 512
 BANDS = 32
@@ -49,14 +49,14 @@ SEEDS = np.random.default_rng(20).integers(1, 2**63, 2 * COORDINATES, dtype="u8"
 BAND_FACTORS = np.random.default_rng(21).integers(1, 2**63, BAND_ROWS, dtype="u8") | np.uint64(1)
 
 
-def with_shingles(docs: DataFrame) -> DataFrame:
+def with_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``docs`` with ``shingles``, 64-bit hashes of the text's shingles with repeats, in place of ``text``."""
     few = F.when(F.size("_words") > 0, F.array(F.xxhash64("_words"))).otherwise(F.array().cast("array<bigint>"))
-    window = lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, SHINGLE_WORDS)])
-    many = F.slice(F.transform("_words", window), F.lit(1), F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.lit(0)))
+    window = lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, shingle_words)])
+    many = F.slice(F.transform("_words", window), F.lit(1), F.greatest(F.size("_words") - (shingle_words - 1), F.lit(0)))
     return (
         docs.withColumn("_words", words(ascii_lower(F.col("text"))))
-        .withColumn("shingles", F.when(F.size("_words") < SHINGLE_WORDS, few).otherwise(many))
+        .withColumn("shingles", F.when(F.size("_words") < shingle_words, few).otherwise(many))
         .drop("_words", "text")
     )
 
@@ -97,7 +97,7 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x).view("i8")
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, text_key, n_shingles, set_key, bits, codes and bands of every row, stored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     schema = "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, bits array<bigint>, codes array<bigint>, bands array<bigint>"
     rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text"))
-    return config.materialize(with_shingles(rows).mapInArrow(run, schema), "signatures")
+    return config.materialize(with_shingles(rows, shingle_words).mapInArrow(run, schema), "signatures")
 
 
 def _sizes_close(a: str, b: str) -> Column:
@@ -151,12 +151,12 @@ def _codes_close(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, apart), F.lit(0), lambda total, x: total + x) <= MOST_CODES_APART
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs (a, b) of text keys whose full shingle sets are similar."""
     pairs = config.materialize(pairs.select("a", "b").distinct(), "candidate_pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
     texts = docs.select(F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text")).join(nodes, "text_key", "left_semi")
-    sets = with_shingles(texts).select("text_key", F.array_distinct("shingles").alias("s"))
+    sets = with_shingles(texts, shingle_words).select("text_key", F.array_distinct("shingles").alias("s"))
     sets = config.materialize(sets.groupBy("text_key").agg(F.first("s").alias("s")), "shingle_sets")
     of = lambda name: sets.select(F.col("text_key").alias(name), F.col("s").alias(f"s{name}"))
     both = F.size(F.array_intersect("sa", "sb"))
@@ -183,9 +183,9 @@ def _common_buckets(sets: DataFrame) -> DataFrame:
     return config.materialize(shared.drop("n").join(firsts, "bucket"), "bucket_firsts")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, text_key, n_shingles, component_id (smallest linked doc_id) and kept of every row."""
-    rows = signatures(docs)
+    rows = signatures(docs, shingle_words)
     sets = config.materialize(
         rows.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("text_key", "n_shingles", "bits", "codes", "bands")).alias("s"))
         .select("set_key", F.col("s.text_key").alias("node"), "s.n_shingles", "s.bits", "s.codes", "s.bands"),
@@ -195,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"), F.col("codes").alias(f"{name}_codes"), F.col("bands").alias(f"{name}_bands"))
     with_first = buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     close = with_first.join(sketches("a"), "a").join(sketches("b"), "b").where(_sizes_close("a_n", "b_n") & _bits_close("a_bits", "b_bits") & _codes_close("a_codes", "b_codes"))
-    links = config.materialize(similar_pairs(close, docs), "similar_pairs")
+    links = config.materialize(similar_pairs(close, docs, shingle_words), "similar_pairs")
 
     found = connected_components(links)
     component = lambda name, of: found.select(F.col("node").alias(of), F.col("component").alias(name))
@@ -219,7 +219,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         & (F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("bucket"))
         & _codes_close("a_codes", "b_codes"),
     )
-    links = links.unionByName(similar_pairs(rest, docs))
+    links = links.unionByName(similar_pairs(rest, docs, shingle_words))
 
     classes = sets.select("set_key", "node").join(connected_components(links), "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     rows = rows.drop("bits", "codes", "bands").join(config.materialize(classes, "set_components"), "set_key", "left")
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns kept."""
-    gone = config.materialize(near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "near_duplicates")
+    gone = config.materialize(near_duplicates(docs, shingle_words).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "near_duplicates")
     return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(whole_text()) == F.col("_key")), "left_anti")

@@ -101,5 +101,5 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near duplicates of every document and whether it stays."""
-    return near_dedup.near_duplicates(documents(spark, tables_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+    """The group of near duplicates of every document, by four-word shingles, and whether it stays."""
+    return near_dedup.near_duplicates(documents(spark, tables_dir), shingle_words=4).select("doc_id", "n_shingles", "component_id", "kept")
