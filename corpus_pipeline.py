@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, n_tokens, ids and decoded_sha256, the checksum of the bytes that the ids decode to."""
     rank_file = tokenizer_path("byte_bpe_multi_50k.tiktoken", None)
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, rank_file), rank_file)
+    decoded = byte_bpe.encode_documents(docs, rank_file, decode=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

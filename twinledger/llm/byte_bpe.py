@@ -70,19 +70,30 @@ def encode(text: str, enc: tiktoken.Encoding) -> list[int]:
     return ids
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """doc_id and ids (array<int>) of every row; ``rank_file`` must be readable on every executor."""
+def encode_documents(docs: DataFrame, rank_file: str, decode: bool = False) -> DataFrame:
+    """doc_id and ids (array<int>) of every row; ``rank_file`` must be readable on every executor.
+
+    ``decode`` adds ``decoded``, the bytes that the ids stand for, made by the
+    same Python worker: a second step would hold another worker and
+    vocabulary beside each task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoding(rank_file)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                ids = pa.array([encode(text, enc) for text in part.column(1).to_pylist()], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+                ids = [encode(text, enc) for text in part.column(1).to_pylist()]
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32()))]
+                if decode:
+                    columns.append(pa.array(map(enc.decode_bytes, ids), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     rows = docs.select("doc_id", whole_text().alias("text"))
-    return rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    if decode:
+        schema.add("decoded", T.BinaryType())
+    return rows.mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:

@@ -91,8 +91,7 @@ def piece_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Checksums of every document's ids and of the bytes they decode to."""
     rank_file = tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    encoded = byte_bpe.encode_documents(documents(spark, tables_dir), rank_file)
-    return byte_bpe.decode_documents(encoded, rank_file).select(
+    return byte_bpe.encode_documents(documents(spark, tables_dir), rank_file, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
