@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from twinledger.config import RunConfig
 from twinledger.operators import csi, hot, records
+from twinledger.plans.csi import CsiComparison
 from twinledger.sources.lines import read_record_lines, read_text_lines
 
 LINES = "side string, file_path string, line_no bigint, line string"
@@ -259,6 +260,27 @@ def test_batch_on_one_side_only_is_listed_with_its_groups(spark, data_root):
     assert got == [("DC000001", "1/AIR01/AGENT002/1", "N", "Y", 1)]
 
 
+def test_headers_and_trailers_are_compared(spark, data_root):
+    base = dish_file([1, 2])
+    lost = [line for line in base if not line.startswith("CBT")]
+    # A batch without payments that only the candidate has.
+    more = base[:-2] + [rec("CBH", {55: "AGENT002"}, 168)] + base[-2:]
+    cap = lambda total: [rec("TFH", width=168), rec("CBR", {12: f"{5:014d}"}, 168), rec("TBT", {4: "M1", 13: "SHOP", 28: total}, 168), rec("TFS", width=168)]
+    files = [("DC000001", base, lost), ("DC000002", base, more), ("DC000003", base, base), ("AX1.cap", cap("0001"), cap("0002"))]
+    lines = None
+    for name, b, c in files:
+        both = lines_df(spark, "baseline", f"/b/{name}", b).unionByName(lines_df(spark, "candidate", f"/c/X/{name}", c))
+        lines = both if lines is None else lines.unionByName(both)
+    comparison = CsiComparison(lines, layout(spark, data_root))
+    steps = comparison.alignment.where("kind <> 'matched'").collect()
+    assert sorted((r["file_name"], r["record_type"], r["kind"], r["comment"]) for r in steps) == [
+        ("DC000001", "CBT", "baseline_tail", "D_CSI_47 CBT record missing"),
+        ("DC000002", "CBH", "candidate_tail", "D_CSI_42 CBH record missing"),
+    ]
+    assert {(r["file_name"], r["record_type"]) for r in comparison.all_field_diffs().collect()} == {("AX1.cap", "TBT")}
+    assert comparison.field_diffs().count() == 0
+
+
 def test_stored_sections_round_trip_and_read_by_ticket(spark, tmp_path):
     from twinledger.plans.hot import write_sections
 
