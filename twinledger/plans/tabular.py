@@ -135,6 +135,13 @@ def match_tickets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def missing_tickets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets of completed sales loads that only one run has."""
+    return balance.missing_tickets(
+        read_table(spark, tables_dir, "tickets"), read_table(spark, tables_dir, "input_files")
+    )
+
+
 def _campaign_balance(spark: SparkSession, tables_dir: str, run: RunConfig) -> DataFrame:
     df = balance.balance_report(
         read_table(spark, tables_dir, "tickets"), read_table(spark, tables_dir, "input_files")
