@@ -137,6 +137,22 @@ def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     return ranked.unionByName(short).select("slot", "source", "turn", start.alias("start"), F.least(start + block, F.col("words")).alias("end"))
 
 
+def repeated(docs: DataFrame) -> DataFrame:
+    """``docs`` once for every ``pass`` through its source, with ``at``, its place in the repeated words."""
+    passes = F.least(F.lit(MAX_REPEATS), F.ceil(F.col("target") / F.col("source_size"))).cast("int")
+    return (
+        docs.where("target > 0")
+        .withColumn("pass", F.explode(F.sequence(F.lit(0), passes - 1)))
+        .withColumn("at", F.col("pass") * F.col("source_size") + F.col("first_word"))
+    )
+
+
+def source_turns(docs: DataFrame, block: int) -> DataFrame:
+    """slot, _source, _turn, start and end of the schedule for the sources of ``docs``."""
+    targets = docs.groupBy("source").agg(F.first("source_size").alias("source_size"), F.first("target").alias("target"))
+    return schedule(targets, block).select("slot", F.col("source").alias("_source"), F.col("turn").alias("_turn"), "start", "end")
+
+
 def mix(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """The mix, one row per document part: slot, source, doc_id, row_no, pass, from_word, n_words.
 
@@ -144,26 +160,40 @@ def mix(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     the part in its document.  ``docs`` has doc_id, row_no, source, source_size,
     target, size and first_word.  Within a slot, parts follow their places.
     """
-    targets = docs.groupBy("source").agg(F.first("source_size").alias("source_size"), F.first("target").alias("target"))
-    turns = schedule(targets, block).select("slot", F.col("source").alias("_source"), F.col("turn").alias("_turn"), "start", "end")
-    used = (
-        docs.where("size > 0 AND target > 0")
-        .withColumn("pass", F.explode(F.sequence(F.lit(0), F.least(F.lit(MAX_REPEATS), F.ceil(F.col("target") / F.col("source_size"))).cast("int") - 1)))
-        .withColumn("at", F.col("pass") * F.col("source_size") + F.col("first_word"))
-        .withColumn("turn", F.explode(F.sequence(F.expr(f"at div {block}"), F.expr(f"(at + size - 1) div {block}"))))
+    used = repeated(docs.where("size > 0")).withColumn(
+        "turn", F.explode(F.sequence(F.expr(f"at div {block}"), F.expr(f"(at + size - 1) div {block}")))
     )
     begin, stop = F.greatest("start", "at"), F.least(F.col("end"), F.col("at") + F.col("size"))
     return (
-        used.join(turns, F.col("source").eqNullSafe(F.col("_source")) & (F.col("turn") == F.col("_turn")))
+        used.join(source_turns(docs, block), F.col("source").eqNullSafe(F.col("_source")) & (F.col("turn") == F.col("_turn")))
         .where(stop > begin)
         .select("slot", "source", "doc_id", "row_no", "pass", (begin - F.col("at")).alias("from_word"), (stop - begin).alias("n_words"))
     )
 
 
-def sized_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, row_no, source, size, source_size, target and first_word of every row, stored."""
+def first_slots(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """row_no, slot and at of every pass that takes a document's first word.
+
+    A document without words goes where the next word of its source does, or
+    with the last one.
+    """
+    placed = repeated(docs.withColumn("first_word", F.least("first_word", F.col("source_size") - 1)))
+    return (
+        placed.withColumn("turn", F.expr(f"at div {block}"))
+        .join(source_turns(docs, block), F.col("source").eqNullSafe(F.col("_source")) & (F.col("turn") == F.col("_turn")))
+        .where("at < end")
+        .select("row_no", "slot", "at")
+    )
+
+
+def sized_documents(docs: DataFrame, row_no: Column | None = None) -> DataFrame:
+    """doc_id, row_no, source, size, source_size, target and first_word of every row, stored.
+
+    Rows are numbered here unless ``row_no`` tells their numbers.
+    """
+    row_no = F.monotonically_increasing_id() if row_no is None else row_no
     sizes = config.materialize(
-        docs.select("doc_id", F.monotonically_increasing_id().alias("row_no"), "source", F.size(words(whole_text())).cast("long").alias("size"), shuffle_key().alias("shuffle")),
+        docs.select("doc_id", row_no.alias("row_no"), "source", F.size(words(whole_text())).cast("long").alias("size"), shuffle_key().alias("shuffle")),
         "document_sizes",
     )
     targets = config.materialize(source_targets(sizes), "source_targets").withColumnRenamed("source", "_source").drop("weight")
@@ -180,26 +210,19 @@ def words_taken(docs: DataFrame) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as whole documents: each row once for every pass that takes its first word.
+def mixed_documents(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """The mix as whole documents, in its order: each row once for every pass that takes its first word.
 
-    All columns are kept.  A source's documents are taken in the order of
-    their shuffle key, so one cut per source tells which the last pass takes,
-    and no text is shuffled.  Each source's words differ from its target by
-    less than one document.
+    All columns are kept.  A document stands in the slot of its first word;
+    partitions are consecutive stretches of the mix, each sorted.  Each
+    source's words differ from its target by less than one document.
     """
-    full = F.floor(F.col("target") / F.col("source_size"))
-    in_last = F.round("target") > full * F.col("source_size") + F.col("first_word")
-    cuts = (
-        sized_documents(docs)
-        .where("source_size > 0")
-        .groupBy(F.col("source").alias("_source"))
-        .agg(F.max(full).alias("_full"), F.max(F.when(in_last, F.col("shuffle"))).alias("_cut"))
-    )
-    times = F.col("_full") + F.when(shuffle_key() <= F.col("_cut"), 1).otherwise(0)
+    # Stored, so that a row keeps its number when it is read again.
+    numbered = config.materialize(docs.withColumn("_row_no", F.monotonically_increasing_id()), "numbered_documents")
+    slots = config.materialize(first_slots(sized_documents(numbered, F.col("_row_no")), block), "document_slots")
     return (
-        docs.join(config.materialize(cuts, "source_cuts"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.greatest(times, F.lit(1)))))
-        .where(F.col("_pass") <= times)
-        .select(*[docs[c] for c in docs.columns])
+        numbered.join(slots.toDF("_row_no", "_slot", "_at"), "_row_no")
+        .repartitionByRange("_slot")
+        .sortWithinPartitions("_slot", "_at")
+        .select(*docs.columns)
     )
