@@ -4,8 +4,8 @@ Every line is labelled good or bad from its own features and those of its
 neighbours, given the labels of the lines around it.  The marginal
 probabilities of "good", weighted by line length, make the document's score.
 
-The field is fitted on a bounded sample of labelled documents whose lines all
-carry the document's label; documents are scored over all their lines.
+The field is fitted on all lines of a bounded sample of labelled documents,
+which carry the document's label; documents are scored over all their lines.
 NULL and empty texts are one empty line.  Without usable labels every
 document scores 0.5.
 """
@@ -13,6 +13,7 @@ document scores 0.5.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from operator import eq
 
@@ -23,10 +24,8 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.text import whole_text
 
-# Bounds of the training sample: labelled documents, and lines and characters read of each.
+# Labelled documents in the training sample.
 TRAINING_DOCUMENTS = 1500
-TRAINING_LINES = 24
-TRAINING_CHARS = 20_000
 THRESHOLD = 0.3
 FOLDS = 5
 SYMBOLS = "#*$%&|<>"
@@ -48,16 +47,40 @@ def line_features(line: str) -> tuple[float, ...]:
     )
 
 
-def document_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Features (own, previous and next line's, bias) and weight of every line with words."""
-    lines = [line for line in text.split("\n") if line.strip()] or [""]
-    own = np.array([line_features(line) for line in lines])
-    rows = np.zeros((len(lines), FEATURES))
+def text_lines(text: str) -> list[str]:
+    """The lines with words, or one empty line."""
+    return [line for line in text.split("\n") if line.strip()] or [""]
+
+
+def with_neighbours(own: np.ndarray) -> np.ndarray:
+    """Each line's own features, those of the previous and next line, and a bias."""
+    rows = np.zeros((len(own), FEATURES))
     rows[:, :LINE_FEATURES] = own
     rows[1:, LINE_FEATURES : 2 * LINE_FEATURES] = own[:-1]
     rows[:-1, 2 * LINE_FEATURES : -1] = own[1:]
     rows[:, -1] = 1
-    return rows, np.array([len(line) + 1.0 for line in lines])
+    return rows
+
+
+def document_features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features (own, previous and next line's, bias) and weight of every line with words."""
+    lines = text_lines(text)
+    return with_neighbours(np.array([line_features(line) for line in lines])), np.array([len(line) + 1.0 for line in lines])
+
+
+def padded_batches(chains: list[np.ndarray], labels: list[int]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Features, labels and mask of the chains, in batches of similar length: less than half is padding."""
+    alike = defaultdict(list)
+    for rows, label in zip(chains, labels):
+        alike[len(rows).bit_length()].append((rows, label))
+    batches = []
+    for group in alike.values():
+        length = max(len(rows) for rows, _ in group)
+        x, mask = np.zeros((len(group), length, FEATURES)), np.zeros((len(group), length), bool)
+        for i, (rows, _) in enumerate(group):
+            x[i, : len(rows)], mask[i, : len(rows)] = rows, True
+        batches.append((x, np.array([label for _, label in group], float)[:, None] * mask, mask))
+    return batches
 
 
 def forward_backward(good: np.ndarray, switch: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,20 +119,17 @@ class LineField:
     @classmethod
     def fit(cls, chains: list[np.ndarray], labels: list[int], steps: int = 200, rate: float = 0.2, decay: float = 1e-5) -> LineField:
         """Maximise the likelihood of the labels by Adam on the whole sample."""
-        length = max(map(len, chains))
-        x = np.zeros((len(chains), length, FEATURES))
-        mask = np.zeros((len(chains), length), bool)
-        for i, rows in enumerate(chains):
-            x[i, : len(rows)], mask[i, : len(rows)] = rows, True
-        y = np.array(labels, float)[:, None] * mask
+        batches, lines = padded_batches(chains, labels), sum(map(len, chains))
         seen = np.zeros((2, 2))
         for label, rows in zip(labels, chains):
             seen[label, label] += len(rows) - 1
         theta, mean, spread = np.zeros(FEATURES + 4), np.zeros(FEATURES + 4), np.zeros(FEATURES + 4)
         for step in range(1, steps + 1):
-            marginals, pairs = forward_backward(x @ theta[:FEATURES], theta[FEATURES:].reshape(2, 2), mask)
-            gradient = np.concatenate([np.einsum("cl,clf->f", (y - marginals) * mask, x), (seen - pairs).ravel()])
-            gradient = gradient / mask.sum() - decay * theta
+            gradient = np.concatenate([np.zeros(FEATURES), seen.ravel()])
+            for x, y, mask in batches:
+                marginals, pairs = forward_backward(x @ theta[:FEATURES], theta[FEATURES:].reshape(2, 2), mask)
+                gradient += np.concatenate([np.einsum("cl,clf->f", (y - marginals) * mask, x), -pairs.ravel()])
+            gradient = gradient / lines - decay * theta
             mean = 0.9 * mean + 0.1 * gradient
             spread = 0.999 * spread + 0.001 * gradient**2
             theta = theta + rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
@@ -155,25 +175,24 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> LineField | None:
-    """Fit the field on a bounded sample of labelled documents outside the held-out fold.
+    """Fit the field on all lines of a bounded sample of labelled documents outside the held-out fold.
 
     None when the sample lacks good or bad documents.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     picked = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    text = F.substring(whole_text(), 1, TRAINING_CHARS).alias("text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [document_features(x)[0][:TRAINING_LINES].ravel().tolist() for x in batch.column(1).to_pylist()]
+            rows = [[x for line in text_lines(text) for x in line_features(line)] for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["quality", "x"])
 
-    joined = docs.select("doc_id", text).join(F.broadcast(picked), "doc_id").select(F.col("quality").cast("int").alias("quality"), "text")
+    joined = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(picked), "doc_id").select(F.col("quality").cast("int").alias("quality"), "text")
     sample = joined.mapInArrow(features, "quality int, x array<double>").limit(TRAINING_DOCUMENTS).collect()
     found = [row["quality"] for row in sample]
     if len(set(found)) < 2:
         return None
-    return LineField.fit([np.array(row["x"]).reshape(-1, FEATURES) for row in sample], found)
+    return LineField.fit([with_neighbours(np.array(row["x"]).reshape(-1, LINE_FEATURES)) for row in sample], found)
 
 
 def score_documents(docs: DataFrame, field: LineField | None) -> DataFrame:
