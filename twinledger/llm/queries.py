@@ -1,4 +1,4 @@
-"""The text operators applied to ``<tables_dir>/documents.parquet``.
+"""The operators applied to ``<tables_dir>/documents.parquet`` and ``embeddings.parquet``.
 
 Tokenizer files are read from ``tokenizer_dir`` (default: the environment
 variable TOKENIZER_DIR), a folder that every executor must have.
@@ -16,7 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger import config
-from twinledger.llm import byte_bpe, exact_dedup, line_quality, mixing, near_dedup, piece_counts, quality_rules, repeated_spans, sharding, token_store
+from twinledger.llm import (
+    byte_bpe,
+    collocations,
+    exact_dedup,
+    hard_negatives,
+    line_quality,
+    mixing,
+    near_dedup,
+    piece_bpe,
+    piece_counts,
+    quality_rules,
+    repeated_spans,
+    sharding,
+    token_store,
+)
 
 
 @lru_cache(maxsize=None)
@@ -102,3 +116,29 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document, by four-word shingles, and whether it stays."""
     return near_dedup.near_duplicates(documents(spark, tables_dir), shingle_words=4).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    Labels of every seventh row are moved on by one, so that they do not just repeat the clusters.
+    """
+    ship_package(spark.sparkContext.applicationId, spark.sparkContext)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.integer_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet").withColumn("label", moved))
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def piece_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Checksums of every document's sentencepiece ids and of the text they decode to."""
+    return piece_bpe.encode_documents(documents(spark, tables_dir), tokenizer_path("piece_bpe_32k.model", tokenizer_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(documents(spark, tables_dir))
