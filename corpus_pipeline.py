@@ -52,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The result of the last stage, stored."""
+    """The result of the last stage, stored.  A stage's own intermediates go when its result is stored."""
     docs = documents(spark, tables_dir)
     for name, stage in STAGES:
-        docs = config.materialize(stage(spark, docs, tables_dir), name)
+        path = config.run_folder(spark, name)
+        with config.temporary_tables(spark):
+            result = stage(spark, docs, tables_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

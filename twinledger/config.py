@@ -12,6 +12,8 @@ import datetime as dt
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,16 +95,37 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders that ``materialize`` has made in this process and not yet removed.
+_stored: list[str] = []
+
+
 def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
     """Store ``df`` as Parquet in the shared folder and return the stored table.
 
     For an intermediate with several readers: they read the columns they need
     instead of recomputing it, and a lost executor does not send the job back
-    to the raw input.  The folder is removed when the session's JVM ends.
+    to the raw input.  The folder is removed at the end of the enclosing
+    ``temporary_tables`` block, else when the session's JVM ends.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    _stored.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` stores inside the block when it ends.
+
+    For one step of a long job: write the step's result inside the block.
+    """
+    before = len(_stored)
+    try:
+        yield
+    finally:
+        while len(_stored) > before:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(_stored.pop())
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
