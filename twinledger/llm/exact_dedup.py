@@ -154,6 +154,6 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(c) for c in docs.columns])
     flagged = docs.select(row.alias("_row"), digest.alias("_digest")).withColumn("_may_repeat", may_repeat("_digest"))
     alone = flagged.where(~F.col("_may_repeat")).select("_row.*")
-    order = F.struct(F.col("_row.doc_id"), F.xxhash64("_row"))
+    order = F.struct(F.col("_row.doc_id"), F.xxhash64("_row.text"))
     best = flagged.where("_may_repeat").groupBy("_digest").agg(F.max_by("_row", order).alias("_row")).select("_row.*")
     return alone.unionByName(best)

@@ -207,5 +207,6 @@ def score_documents(docs: DataFrame, field: LineField | None) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score under the threshold."""
-    return score_documents(docs, train(docs, labels)).where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    """``docs`` without the documents that score under the threshold; all columns are kept, whatever their names."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return score_documents(rows, train(docs, labels)).where(F.col("score") >= THRESHOLD).select("row.*")

@@ -64,8 +64,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
 
 def shuffle_key() -> Column:
-    """A document's place in its source's shuffled order, from 0 to 2^63 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col("doc_id"), F.octet_length(whole_text())), 1)
+    """A document's place in its source's shuffled order, from 0 to 2^63 - 1.
+
+    Only rows with the same id and text share a place, so the order of the input does not matter.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col("doc_id"), whole_text()), 1)
 
 
 def word_positions(docs: DataFrame) -> DataFrame:
@@ -218,11 +221,7 @@ def mixed_documents(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     source's words differ from its target by less than one document.
     """
     # Stored, so that a row keeps its number when it is read again.
-    numbered = config.materialize(docs.withColumn("_row_no", F.monotonically_increasing_id()), "numbered_documents")
-    slots = config.materialize(first_slots(sized_documents(numbered, F.col("_row_no")), block), "document_slots")
-    return (
-        numbered.join(slots.toDF("_row_no", "_slot", "_at"), "_row_no")
-        .repartitionByRange("_slot")
-        .sortWithinPartitions("_slot", "_at")
-        .select(*docs.columns)
-    )
+    numbered = config.materialize(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_no")), "numbered_documents")
+    sized = sized_documents(numbered.select("row.doc_id", "row.source", "row.text", "row_no"), F.col("row_no"))
+    slots = config.materialize(first_slots(sized, block), "document_slots")
+    return numbered.join(slots, "row_no").repartitionByRange("slot").sortWithinPartitions("slot", "at").select("row.*")
