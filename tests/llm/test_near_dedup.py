@@ -19,7 +19,7 @@ def shingles(text: str | None, size: int) -> frozenset:
     return frozenset(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
-def plain_components(rows: list[tuple], size: int = 5) -> list[tuple]:
+def plain_components(rows: list[tuple], size: int = 4) -> list[tuple]:
     sets = [shingles(text, size) for _, text in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
@@ -61,6 +61,7 @@ def test_components_match_all_pairs(spark):
 def test_odd_rows(spark, odd_rows, odd_docs, no_docs):
     check(spark, [row[:2] for row in odd_rows], 4)
     assert near_dedup.near_duplicates(no_docs).count() == 0
+    odd_docs = odd_docs.selectExpr("*", "1 AS _id", "2 AS _key", "map(1, 2) AS row")
     left = near_dedup.drop_near_duplicates(odd_docs)
     assert left.columns == odd_docs.columns
     assert {r["doc_id"] for r in left.collect()} == {r[2] for r in plain_components([row[:2] for row in odd_rows])}

@@ -13,7 +13,8 @@ none and is linked with nothing.  Documents are linked when 100 * |A and B| >= 8
    large group at the cost of one pair per member.  After that only pairs
    whose components still differ are compared.
 4. The sketches drop pairs that are clearly apart; all others are checked on
-   their full sets.
+   their full sets.  Step 3's last pairs are checked while buckets are joined,
+   so a large group of copies yields links, not pairs.
 
 A pair at exactly the limit is missed with a probability of 3e-6 (no shared
 band).  Rows with the same id and text are one document: they stay or go together.
@@ -35,9 +36,11 @@ from twinledger import config
 from twinledger.llm.components import connected_components
 from twinledger.llm.text import ascii_lower, whole_text, words
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
 COORDINATES = 512
+# Up to so many text keys (8 bytes each) are sent to all executors; more are joined by a shuffle.
+MOST_KEYS_SENT = 2_000_000
 BANDS = 32
 BAND_ROWS = 5
 # Four bits of each coordinate are kept.  At the limit 96 of the 512 differ on average; 136 is 4.5 deviations away.
@@ -151,22 +154,27 @@ def _codes_close(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, apart), F.lit(0), lambda total, x: total + x) <= MOST_CODES_APART
 
 
+def shingle_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """text_key and s, the full shingle set, of the texts in ``nodes`` (text_key), stored."""
+    nodes = config.materialize(nodes.distinct(), "texts_to_compare")
+    few = nodes.limit(MOST_KEYS_SENT + 1).count() <= MOST_KEYS_SENT
+    texts = docs.select(F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text")).join(F.broadcast(nodes) if few else nodes, "text_key", "left_semi")
+    sets = with_shingles(texts, shingle_words).select("text_key", F.array_distinct("shingles").alias("s"))
+    return config.materialize(sets.groupBy("text_key").agg(F.first("s").alias("s")), "shingle_sets")
+
+
+def _similar(a: str, b: str) -> Column:
+    """Whether two full shingle sets are similar."""
+    both = F.size(F.array_intersect(a, b))
+    return 100 * both >= SIMILAR_PERCENT * (F.size(a) + F.size(b) - both)
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs (a, b) of text keys whose full shingle sets are similar."""
     pairs = config.materialize(pairs.select("a", "b").distinct(), "candidate_pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = docs.select(F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text")).join(nodes, "text_key", "left_semi")
-    sets = with_shingles(texts, shingle_words).select("text_key", F.array_distinct("shingles").alias("s"))
-    sets = config.materialize(sets.groupBy("text_key").agg(F.first("s").alias("s")), "shingle_sets")
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("text_key")), shingle_words)
     of = lambda name: sets.select(F.col("text_key").alias(name), F.col("s").alias(f"s{name}"))
-    both = F.size(F.array_intersect("sa", "sb"))
-    return (
-        pairs.join(of("b"), "b")
-        .join(of("a"), "a")
-        .select("a", "b", both.alias("both"), (F.size("sa") + F.size("sb") - both).alias("either"))
-        .where(f"100 * both >= {SIMILAR_PERCENT} * either")
-        .select("a", "b")
-    )
+    return pairs.join(of("b"), "b").join(of("a"), "a").where(_similar("sa", "sb")).select("a", "b")
 
 
 def _common_buckets(sets: DataFrame) -> DataFrame:
@@ -207,7 +215,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     )
     apart = labelled.where("c <> fc")
     others = labelled.where("NOT is_first").join(apart.select("bucket").distinct(), "bucket", "left_semi")
-    side = lambda df, name: df.select("bucket", F.col("node").alias(name), F.col("c").alias(f"{name}_c"), (F.col("c") != F.col("fc")).alias(f"{name}_apart")).join(sketches(name), name)
+    full = shingle_sets(docs, apart.select("node").unionByName(others.select("node")).withColumnRenamed("node", "text_key"), shingle_words)
+    side = lambda df, name: (
+        df.select("bucket", F.col("node").alias(name), F.col("c").alias(f"{name}_c"), (F.col("c") != F.col("fc")).alias(f"{name}_apart"))
+        .join(sketches(name), name)
+        .join(full.select(F.col("text_key").alias(name), F.col("s").alias(f"{name}_s")), name)
+    )
     # Every pair of sets in different components is compared in the first bucket that both share.
     rest = side(apart, "a").withColumnRenamed("bucket", "a_bucket").join(
         side(others, "b"),
@@ -217,9 +230,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         & _sizes_close("a_n", "b_n")
         & _bits_close("a_bits", "b_bits")
         & (F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("bucket"))
-        & _codes_close("a_codes", "b_codes"),
+        & _codes_close("a_codes", "b_codes")
+        & _similar("a_s", "b_s"),
     )
-    links = links.unionByName(similar_pairs(rest, docs, shingle_words))
+    links = links.unionByName(rest.select("a", "b"))
 
     classes = sets.select("set_key", "node").join(connected_components(links), "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     rows = rows.drop("bits", "codes", "bands").join(config.materialize(classes, "set_components"), "set_key", "left")
@@ -233,6 +247,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns kept."""
-    gone = config.materialize(near_duplicates(docs, shingle_words).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "near_duplicates")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(whole_text()) == F.col("_key")), "left_anti")
+    """``docs`` with one document of each group of near duplicates, all columns kept, whatever their names."""
+    gone = near_duplicates(docs, shingle_words).where("NOT kept").select("doc_id", "text_key").distinct()
+    gone = config.materialize(gone, "near_duplicates").toDF("gone_id", "gone_key")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(whole_text()).alias("key"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("gone_id")) & (F.col("key") == F.col("gone_key"))
+    return rows.join(gone, same, "left_anti").select("row.*")
