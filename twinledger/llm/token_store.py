@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,7 +42,10 @@ DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
 ROWS_AT_ONCE = 512
 WORDS_AT_ONCE = 2000
-CACHED_WORDS = 1_000_000
+# The words that a worker remembers have so many characters at most; with their ids they take about 20 bytes for each.
+CACHED_CHARS = 4_000_000
+# Texts are encoded together up to so many characters; a longer one comes alone.
+CHARS_AT_ONCE = 1 << 20
 BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace()]
 
 
@@ -61,6 +65,7 @@ class WordEncoder:
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,9 +84,11 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [None if any(c + " " in text for c in BLANKS) else text.split(" ") for text in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self._learn({w for parts in split if parts for w in parts[1:] if w not in self.words})
+        if self.held > CACHED_CHARS:
+            self.words, self.held = {}, 0
+        new = {w for parts in split if parts for w in parts[1:] if w not in self.words}
+        self.held += sum(map(len, new))
+        self._learn(new)
         heads = self._encode([parts[0] if parts else text for text, parts in zip(texts, split)])
         return [ids.tobytes() + b"".join(map(self.words.__getitem__, (parts or [])[1:])) for ids, parts in zip(heads, split)]
 
@@ -92,17 +99,24 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """doc_ids and the ids of their texts (columns 0 and 1), some texts at a time."""
+    encoder, end = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+    for batch in batches:
+        lengths = pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
+        group = np.cumsum(lengths, dtype="i8") // CHARS_AT_ONCE + np.arange(batch.num_rows) // ROWS_AT_ONCE
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        for at, to in zip(starts, [*starts[1:], batch.num_rows]):
+            part = batch.slice(at, to - at)
+            yield part.column(0), [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """doc_id and token_bytes (ids with the end id, little-endian unsigned 32-bit) of every row."""
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "token_bytes"])
+        for doc_ids, ids in encoded_batches(batches, tokenizer_file, end_id):
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary())], ["doc_id", "token_bytes"])
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, "doc_id bigint, token_bytes binary")
 
@@ -131,10 +145,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
-        for batch in batches:
-            ids = batch.column(1).to_pylist()
+        for doc_ids, ids in encoded_batches(batches, tokenizer_file, end_id):
             frames = pa.array([packer.compress(x) for x in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), frames], ["doc_id", "n_tokens", "frame"])
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array([len(x) // 4 for x in ids], pa.int64()), frames], ["doc_id", "n_tokens", "frame"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, before, rows, held = TaskContext.get().partitionId(), 0, 0, [], 0
@@ -161,8 +174,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield packed()
 
     order = [F.col("doc_id"), F.xxhash64("frame")]
-    # Stored first: dealing rows by range reads them twice.
-    frames = encode_documents(docs, tokenizer_file, end_id).mapInArrow(compress, "doc_id bigint, n_tokens bigint, frame binary")
+    # One Python step encodes and compresses, so a task holds one worker.  Stored first: dealing rows by range reads them twice.
+    frames = docs.select("doc_id", whole_text().alias("text")).mapInArrow(compress, "doc_id bigint, n_tokens bigint, frame binary")
     (
         config.materialize(frames, "token_frames")
         .repartitionByRange(*order)
