@@ -43,7 +43,7 @@ BLOCK_BYTES = 1 << 20
 ROWS_AT_ONCE = 512
 WORDS_AT_ONCE = 2000
 # The words that a worker remembers have so many characters at most; with their ids they take about 20 bytes for each.
-CACHED_CHARS = 4_000_000
+CACHED_CHARS = 12_000_000
 # Texts are encoded together up to so many characters; a longer one comes alone.
 CHARS_AT_ONCE = 1 << 20
 BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace()]
