@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from twinledger.operators import status
-from twinledger.sources.layout import load_layout, validate_layout
+from twinledger.sources.layout import NO_PLACE, UNREADABLE, load_layout, parse_layouts, validate_layout
 from twinledger.streaming.monitor import monitor_status, status_stream
 
 LAYOUT_XML = """<?xml version="1.0" encoding="UTF-8"?>
@@ -44,6 +44,27 @@ def test_load_layout_keeps_blank_guards_and_parses_booleans(spark, tmp_path):
     assert fare["check_canx"] is False and fare["old_value"] is None and fare["record_comment"] == "D_HOT_3"
 
 
+def test_whole_layout_files_with_odd_flags_and_broken_parts(spark):
+    # Made-up layout files: flags as 1 and 0, a field without a place, a file that is cut off.
+    good = """<file type="hot"><formats><format name="default"><contents>
+      <content name="BKT06" group="1" groupend="0" checkcanx="1">
+        <elements>
+          <!-- <element name="OLD" position="1" length="2"/> -->
+          <element length="3" position="1" name="A" agent="1" airline="0" docnum="true" csidate="false" oldvalue="" newvalue=" &lt; "/>
+          <element name="B" output="N"/>
+        </elements>
+      </content></contents></format></formats></file>"""
+    files = spark.createDataFrame([("good", good), ("cut", good[:300]), ("blank", "")], "layout_name string, content string")
+    rows = {(r["layout_name"], r["field"]): r for r in parse_layouts(files).collect()}
+    assert set(rows) == {("good", "A"), ("good", "B"), ("cut", None), ("blank", None)}
+    a, b = rows["good", "A"], rows["good", "B"]
+    assert (a["format"], a["dialect"], a["record_type"], a["position"], a["length"], a["problem"]) == ("HOT", "default", "BKT06", 1, 3, None)
+    assert [a[c] for c in ("is_agent", "is_airline", "is_doc_num", "is_date", "check_canx", "in_group", "starts_group")] == [True, False, True, False, True, True, False]
+    assert (a["old_value"], a["new_value"], b["old_value"]) == ("", " < ", None)
+    assert b["compare"] is False and b["problem"] == NO_PLACE
+    assert rows["cut", None]["problem"] == rows["blank", None]["problem"] == UNREADABLE
+
+
 def test_validate_layout_finds_each_problem(spark):
     fields = spark.createDataFrame(
         [

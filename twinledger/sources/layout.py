@@ -15,9 +15,8 @@ a real value).  Record rules: ``check_canx``/``canx_field`` name the
 cancellation field, ``record_comment`` tags one-sided records, and
 ``starts_group``/``in_group`` cut CSI payment groups.
 
-``load_layout`` reads the XML layout format (file > formats > format >
-contents > content > elements > element, attributes as in the layout
-schema).  ``validate_layout`` checks a layout for gaps, overlaps, fields past
+``parse_layouts`` reads XML layout files (file > formats > format > contents >
+content > elements > element) from a table of texts, ``load_layout`` from a path.  ``validate_layout`` checks a layout for gaps, overlaps, fields past
 the record width and repeated names.
 """
 
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.config import RECORD_WIDTH
+from twinledger.sources.tables import read_table
 
 
 def collect_layout(layout: DataFrame, columns) -> list:
@@ -45,70 +45,92 @@ LAYOUT_COLUMNS = (
 )
 
 
+_ELEMENT = ("name", "position", "length", "output", "oldvalue", "newvalue", "comment", "commentdesc", "agent", "airline", "docnum", "csidate")
+_CONTENT = ("name", "checkcanx", "elementname", "group", "groupend", "comment", "commentdesc")
+
+
+def _struct(attributes, *children: str) -> str:
+    return f"struct<{', '.join([f'_{a}: string' for a in attributes] + list(children))}>"
+
+
+_CONTENTS = f"content: array<{_struct(_CONTENT, f'elements: struct<element: array<{_struct(_ELEMENT)}>>')}>"
+_FILE = f"_type string, formats struct<format: array<struct<_name: string, contents: struct<{_CONTENTS}>>>>, {_CONTENTS.replace(':', '', 1)}, unreadable string"
+
+UNREADABLE = "unreadable file"
+NO_PLACE = "field without position or length"
+
+
 def _flag(c) -> F.Column:
-    return F.coalesce(F.lower(F.trim(c.cast("string"))) == "true", F.lit(False))
+    """XML booleans: 'true' and '1' are true, all else and no value false."""
+    return F.coalesce(F.lower(F.trim(c)).isin("true", "1"), F.lit(False))
 
 
-def load_layout(spark: SparkSession, path: str, format_name: str) -> DataFrame:
-    """Read an XML layout into one row per field, in the layout table's columns.
+def parse_layouts(files: DataFrame) -> DataFrame:
+    """One row per field of each layout file: layout_name, dialect, the layout table's columns, and problem.
 
-    Each ``content`` element is a record type and each ``element`` a field.
-    Attribute values keep their surrounding blanks (a blank guard is a real
-    value), booleans are parsed (the text 'false' is false), a field is
-    compared unless ``output="N"``, and the content's ``comment`` and
+    ``files`` has layout_name and content, the whole XML text.  Each
+    ``content`` element is a record type and each ``element`` a field.
+    Attribute values keep their blanks (a blank guard is a real value), a
+    field is compared unless ``output="N"``, and the content's ``comment`` and
     ``commentdesc`` become the record rule.
-    """
-    raw = (
-        spark.read.format("xml")
-        .option("rowTag", "content")
-        .option("attributePrefix", "_")
-        .option("ignoreSurroundingSpaces", "false")
-        .option("inferSchema", "false")
-        .load(path)
-    )
 
-    def attr(df: DataFrame, name: str):
-        return F.col(name) if name in df.columns else F.lit(None).cast("string")
-
-    fields = raw.select(
-        F.col("_name").alias("record_type"),
-        attr(raw, "_checkcanx").alias("_checkcanx"),
-        attr(raw, "_elementname").alias("canx_field"),
-        attr(raw, "_group").alias("_group"),
-        attr(raw, "_groupend").alias("_groupend"),
-        attr(raw, "_comment").alias("record_comment"),
-        attr(raw, "_commentdesc").alias("record_comment_desc"),
-        F.explode(F.col("elements.element")).alias("e"),
+    ``problem`` is NULL for a usable field.  A file that cannot be read, such
+    as one cut off in the middle, gives one row that says so and no fields; a
+    field without a position or length is kept and marked.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable", "attributePrefix": "_", "ignoreSurroundingSpaces": "false"}
+    # Some files hold the record types alone, without the file and format around them.
+    parsed = files.select("layout_name", F.from_xml("content", _FILE, options).alias("x"))
+    whole = F.transform("x.formats.format", lambda f: F.struct(f["_name"].alias("dialect"), f["contents"]["content"].alias("content")))
+    bare = F.array(F.struct(F.lit(None).cast("string").alias("dialect"), F.col("x.content").alias("content")))
+    unreadable = F.col("x").isNull() | F.col("x.unreadable").isNotNull()
+    records = (
+        parsed.select("layout_name", F.upper("x._type").alias("format"), unreadable.alias("unreadable"), F.explode_outer(F.when(~unreadable, F.coalesce(whole, bare))).alias("f"))
+        .select("layout_name", "format", "unreadable", "f.dialect", F.explode_outer("f.content").alias("c"))
+        .select("layout_name", "format", "unreadable", "dialect", "c", F.explode_outer("c.elements.element").alias("e"))
+        .where("unreadable OR e IS NOT NULL")
     )
-    elem = fields.select("*", "e.*").drop("e")
-
-    def eattr(name: str):
-        return F.col(name) if name in elem.columns else F.lit(None).cast("string")
-
-    return elem.select(
-        F.lit(format_name).alias("format"),
-        F.col("record_type"),
-        F.col("_name").alias("field"),
-        F.col("_position").cast("int").alias("position"),
-        F.col("_length").cast("int").alias("length"),
-        F.coalesce(eattr("_output") != "N", F.lit(True)).alias("compare"),
-        eattr("_oldvalue").alias("old_value"),
-        eattr("_newvalue").alias("new_value"),
-        eattr("_comment").alias("comment"),
-        eattr("_commentdesc").alias("comment_desc"),
-        _flag(eattr("_agent")).alias("is_agent"),
-        _flag(eattr("_airline")).alias("is_airline"),
-        _flag(eattr("_docnum")).alias("is_doc_num"),
-        _flag(eattr("_csidate")).alias("is_date"),
-        _flag(F.col("_checkcanx")).alias("check_canx"),
-        F.col("canx_field"),
-        _flag(F.col("_group")).alias("in_group"),
-        _flag(F.col("_groupend")).alias("starts_group"),
-        F.col("record_comment"),
-        F.col("record_comment_desc"),
+    position, length = F.expr("try_cast(e._position AS int)"), F.expr("try_cast(e._length AS int)")
+    known = lambda c: F.when(~F.col("unreadable"), c)
+    return records.select(
+        "layout_name",
+        "dialect",
+        "format",
+        F.col("c._name").alias("record_type"),
+        F.col("e._name").alias("field"),
+        position.alias("position"),
+        length.alias("length"),
+        known(F.coalesce(F.col("e._output") != "N", F.lit(True))).alias("compare"),
+        F.col("e._oldvalue").alias("old_value"),
+        F.col("e._newvalue").alias("new_value"),
+        F.col("e._comment").alias("comment"),
+        F.col("e._commentdesc").alias("comment_desc"),
+        known(_flag(F.col("e._agent"))).alias("is_agent"),
+        known(_flag(F.col("e._airline"))).alias("is_airline"),
+        known(_flag(F.col("e._docnum"))).alias("is_doc_num"),
+        known(_flag(F.col("e._csidate"))).alias("is_date"),
+        known(_flag(F.col("c._checkcanx"))).alias("check_canx"),
+        F.col("c._elementname").alias("canx_field"),
+        known(_flag(F.col("c._group"))).alias("in_group"),
+        known(_flag(F.col("c._groupend"))).alias("starts_group"),
+        F.col("c._comment").alias("record_comment"),
+        F.col("c._commentdesc").alias("record_comment_desc"),
+        F.when(F.col("unreadable"), UNREADABLE).when(position.isNull() | length.isNull(), NO_PLACE).alias("problem"),
     )
 
 
+def load_layout(spark: SparkSession, path: str, format_name: str) -> DataFrame:
+    """The usable fields of the layout file, or folder of files, at ``path`` as a layout of ``format_name`` (HOT or CSI)."""
+    texts = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("layout_name"), F.col("value").alias("content"))
+    fields = parse_layouts(texts).where("problem IS NULL")
+    return fields.withColumn("format", F.lit(format_name)).select(*LAYOUT_COLUMNS)
+
+
+def load_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields of all given layout files, with what is wrong with some of them."""
+    return parse_layouts(read_table(spark, tables_dir, "layout_files"))
+
+
 def record_rules(layout: DataFrame) -> DataFrame:
     """One row per (format, record_type) with its record-level rules.
 
