@@ -21,4 +21,6 @@ def test_rerun_replaces_only_its_days(spark, tmp_path):
     write_day_reports(report((SECOND, "c")), scopes(SECOND), path, ["file_name"])
     assert read() == {(FIRST, "a", None), (SECOND, "c", None)}
     write_day_reports(report(), scopes(SECOND), path, ["file_name"])
-    assert read() == {(FIRST, "a", None), (SECOND, None, "no differences")}
+    assert read() == {(FIRST, "a", None)}
+    (empty,) = (tmp_path / "reports" / "bsp_code=QX" / f"run_date={SECOND}").glob("part-*")
+    assert empty.read_text() == "file_name,baseline_value,comment\n"

@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Stands between market, day and name where file names must be told apart by all three.
+SCOPE_MARK = "|"
+
+
 def strip_spaces(c: Column) -> Column:
     """Remove leading and trailing spaces (only ' '; tabs are kept).
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from twinledger import config
 from twinledger.functions.text import (
+    SCOPE_MARK,
     base_name,
     field_slice,
     file_kind,
@@ -120,13 +121,14 @@ def derive_csi_file_attrs(formats: DataFrame) -> DataFrame:
     characters 5-8 when it ends in 1 or 2, else its first two.
     """
     named = formats.withColumn("file_name", base_name(F.col("file_path")))
+    # Names may be preceded by their market and day (see ``manifest.with_scoped_names``).
     per_name = named.groupBy("file_name").agg(
         F.max(F.when(F.col("side") == "baseline", F.col("format"))).alias("_b"),
         F.max(F.when(F.col("side") == "candidate", F.col("format"))).alias("_c"),
         F.max(F.when(F.col("side") == "baseline", F.lit(True))).alias("_has_b"),
     )
     fmt = F.when(F.col("_has_b"), F.col("_b")).otherwise(F.col("_c"))
-    name = F.col("file_name")
+    name = F.substring_index("file_name", SCOPE_MARK, -1)
     n = F.length(name)
     acceptor = (
         F.when(F.col("format") == CAP, F.lit("AMEX"))

@@ -55,6 +55,12 @@ def select_hot_outputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.select_hot_outputs(read_table(spark, tables_dir, "report_log"))
 
 
+def select_csi_outputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSI outputs of acceptors with a CSI format in effect on their day, per market and day."""
+    log = read_table(spark, tables_dir, "report_log")
+    return manifest.select_acceptor_outputs(log, read_table(spark, tables_dir, "acceptor_formats"))
+
+
 def pair_baseline_paths_job(
     spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN
 ) -> DataFrame:

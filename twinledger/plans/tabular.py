@@ -7,6 +7,7 @@ session's shared folder (see ``config.shared_dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from twinledger import config
 from twinledger.config import DEFAULT_RUN, RunConfig
 from twinledger.operators import balance, billing, status, updates
+from twinledger.operators.billing import campaign_scopes
 from twinledger.operators.reconcile import order_report
 from twinledger.sources.sinks import (
     read_scoped_table,
@@ -22,11 +24,12 @@ from twinledger.sources.sinks import (
     write_scoped_table,
 )
 from twinledger.sources.tables import read_scope_pair, read_table, split_sides
+from twinledger.sources.versions import VersionedTable
 
 
 def _billing_job(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
     table, fn, sort_cols = billing.BILLING_REPORTS[report]
-    df = fn(read_table(spark, tables_dir, table))
+    df = config.materialize(fn(read_table(spark, tables_dir, table)), f"billing_{report}")
     path = f"{config.shared_dir(spark)}/billing/all/{report}"
     write_report_csv(order_report(df, sort_cols), path)
     return df
@@ -70,11 +73,6 @@ def read_scope_pair_job(
     return read_scope_pair(read_table(spark, tables_dir, "air_statis"), bsp_code, bill_period)
 
 
-def campaign_scopes(spark: SparkSession, run: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """(bsp_code, run_date) for every market and day of the campaign."""
-    return billing.run_days(spark, run.markets, run.first_day, run.last_day)
-
-
 def resolve_billing_period_job(
     spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
@@ -107,11 +105,10 @@ def billing_compare_day(
         src = read_table(spark, tables_dir, table).where(
             (F.col("bsp_code") == run.market) & (F.col("bill_period") == period)
         )
-        path = f"{out_dir}/{run.market}_{stamp}_{report}"
-        write_report_csv(order_report(fn(src), sort_cols), path)
-        written = spark.read.text(path).agg(F.count(F.lit(1)).alias("diff_rows"))
+        rows = config.materialize(fn(src), f"billing_{report}")
+        write_report_csv(order_report(rows, sort_cols), f"{out_dir}/{run.market}_{stamp}_{report}")
         counts.append(
-            written.select(
+            rows.agg(F.count(F.lit(1)).alias("diff_rows")).select(
                 F.lit(report).alias("report"),
                 F.lit(run.market).alias("bsp_code"),
                 F.lit(period).alias("bill_period"),
@@ -177,10 +174,22 @@ def store_balance_results(
     )
 
 
+def period_differences(spark: SparkSession, tables_dir: str, report: str, periods: DataFrame) -> DataFrame:
+    """A billing report's rows for the markets and periods in ``periods``, stored.
+
+    Other periods are left out before anything is summed.  ``periods`` has at
+    most one row for each market and day of a campaign, so it is broadcast.
+    """
+    table, fn, _ = billing.BILLING_REPORTS[report]
+    wanted = F.broadcast(periods.select("bsp_code", "bill_period").distinct())
+    source = read_table(spark, tables_dir, table).join(wanted, ["bsp_code", "bill_period"], "left_semi")
+    return config.materialize(fn(source), f"billing_{report}")
+
+
 def reconcile_scopes(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Difference counts per market, day and report for the whole campaign.
 
-    Billing reports run once over every market and period; their row counts
+    Billing reports run once over all resolved periods; their row counts
     per (market, period) are joined to each day's resolved period, so the
     campaign is one plan per report rather than one job per scope.  The
     balance report is counted per market and run day.  Days without a period
@@ -188,11 +197,12 @@ def reconcile_scopes(spark: SparkSession, tables_dir: str, run: RunConfig = DEFA
     """
     scopes = campaign_scopes(spark, run)
     periods = billing.resolve_billing_period(scopes, read_table(spark, tables_dir, "bill_periods"))
-    with_period = periods.where(F.col("bill_period").isNotNull()).select("bsp_code", "run_date", "bill_period")
+    with_period = config.materialize(
+        periods.where(F.col("bill_period").isNotNull()).select("bsp_code", "run_date", "bill_period"), "run_periods"
+    )
     parts = []
-    for report, (table, fn, _) in billing.BILLING_REPORTS.items():
-        src = read_table(spark, tables_dir, table).where(F.col("bsp_code").isin(*run.markets))
-        counts = fn(src).groupBy("bsp_code", "bill_period").agg(F.count(F.lit(1)).alias("diff_rows"))
+    for report in billing.BILLING_REPORTS:
+        counts = period_differences(spark, tables_dir, report, with_period).groupBy("bsp_code", "bill_period").agg(F.count(F.lit(1)).alias("diff_rows"))
         parts.append(
             with_period.join(counts, ["bsp_code", "bill_period"], "left").select(
                 "bsp_code", "run_date", "bill_period", F.lit(report).alias("report"),
@@ -261,25 +271,40 @@ def completion_gate_job(spark: SparkSession, tables_dir: str, run: RunConfig = D
     )
 
 
-def _replace_job_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write the updated table in place of the stored one and return it as read back."""
-    path = f"{config.shared_dir(spark)}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _job_table(spark: SparkSession, tables_dir: str, path: str | None) -> VersionedTable:
+    """The replay's own job table at ``path`` (default: a new one), first filled from the given jobs."""
+    table = VersionedTable(spark, path or config.run_folder(spark, "jobs"))
+    if table.version() == 0:
+        table.commit(read_table(spark, tables_dir, "jobs"))
+    return table
 
 
-def reschedule_jobs_job(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """The job table with the day's scheduled regular jobs moved to midnight and flagged."""
-    jobs = read_table(spark, tables_dir, "jobs")
-    return _replace_job_table(spark, updates.reschedule_jobs(jobs, run.markets, run.day), "jobs")
+def reschedule_jobs_job(
+    spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN, path: str | None = None
+) -> DataFrame:
+    """The job table with the day's scheduled regular jobs moved to midnight and flagged.
+
+    Updates with the same ``path`` build on each other.
+    """
+    return _job_table(spark, tables_dir, path).update(lambda jobs: updates.reschedule_jobs(jobs, run.markets, run.day))
 
 
 def reschedule_netfare_jobs_job(
-    spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN
+    spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN, path: str | None = None
 ) -> DataFrame:
-    """The job table with the day's scheduled net-fare jobs moved to midnight and flagged."""
-    jobs = read_table(spark, tables_dir, "jobs")
-    return _replace_job_table(spark, updates.reschedule_netfare_jobs(jobs, run.markets, run.day), "jobs")
+    """The job table with the day's scheduled net-fare jobs moved to midnight and flagged (see ``reschedule_jobs_job``)."""
+    return _job_table(spark, tables_dir, path).update(lambda jobs: updates.reschedule_netfare_jobs(jobs, run.markets, run.day))
+
+
+def backfill_agent_methods(spark: SparkSession, tables_dir: str, user: str = "PATCH", at: dt.datetime | None = None) -> DataFrame:
+    """Trust funds with the calculation method of their agent, stamped as changed by ``user`` at ``at`` (default: now)."""
+    stamp = F.lit(at).cast("timestamp_ntz") if at else F.localtimestamp()
+    # Agents that are listed twice with the same method are one agent.
+    agents = read_table(spark, tables_dir, "agents").select("agent_seq", "ins_cal_method").distinct()
+    return updates.backfill_from_lookup(
+        read_table(spark, tables_dir, "trust_fund_agents"), agents, "agent_seq", "ins_cal_method",
+        {"last_act_typ": F.lit("MOD"), "last_act_user": F.lit(user), "last_act_date": stamp},
+    )
 
 
 def flag_scheduled_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

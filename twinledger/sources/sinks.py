@@ -35,26 +35,26 @@ def write_report_csv(df: DataFrame, path: str, header: bool = False) -> str:
     return path
 
 
-def write_day_reports(report: DataFrame, scopes: DataFrame, path: str, order: Sequence[str]) -> None:
+def write_day_reports(report: DataFrame, scopes: DataFrame, path: str, order: Sequence[str], header: bool = True) -> None:
     """Replace the reports of the markets and days in ``scopes``; all others stay.
 
-    Reports are CSV folders by bsp_code and run_date.  A day without
-    differences gets one row that says so, which also replaces an older report.
+    Reports are CSV folders by bsp_code and run_date.  The report of a day
+    without differences holds its header alone, or an empty line without one;
+    it also replaces an older report of that day.
     """
     day = ["bsp_code", "run_date"]
-    equal = scopes.select(*day).distinct().join(report.select(*day).distinct(), day, "left_anti")
-    rows = report.unionByName(equal.withColumn("comment", F.lit("no differences")), allowMissingColumns=True)
+    columns = [c for c in report.columns if c not in day]
+    empty = scopes.select(*day).distinct().join(report.select(*day).distinct(), day, "left_anti")
+    writer = lambda rows: rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*day)
     (
-        rows.repartitionByRange(*day, *order)
-        .sortWithinPartitions(*day, *order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", "true")
+        writer(report.select(*columns, *day).repartitionByRange(*day, *order).sortWithinPartitions(*day, *order))
+        .option("header", str(header).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .partitionBy(*day)
+        .option("emptyValue", "")
         .csv(path)
     )
+    writer(empty.select(F.lit(",".join(columns) if header else "").alias("value"), *day).coalesce(1)).text(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
