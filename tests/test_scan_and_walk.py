@@ -114,6 +114,23 @@ def test_walk_accounts_for_every_record_once(bt, ct):
     assert all(s.baseline.record_type == s.candidate.record_type for s in steps if s.kind == "matched")
 
 
+def test_a_section_of_a_million_records(spark):
+    # Made-up records: the candidate lacks every 1000th record and ends with 200,000 more.
+    rows = spark.range(400_000).select(
+        F.explode(F.array(F.lit("baseline"), F.lit("candidate"))).alias("side"), (F.col("id") + 1).alias("pos")
+    ).unionByName(spark.range(400_000, 600_000).select(F.lit("candidate").alias("side"), (F.col("id") + 1).alias("pos")))
+    rows = rows.where("side = 'baseline' OR pos % 1000 <> 0")
+    kind = F.when(F.col("pos") % 1000 == 0, "GAP").otherwise("REC")
+    no, none = F.lit(False), F.lit(None).cast("string")
+    rec = F.struct(
+        F.col("pos").alias("line_no"), F.lit("a line that is long enough").alias("line"), kind.alias("record_type"), none.alias("trnc"),
+        no.alias("canx"), no.alias("code_canx"), no.alias("checks_canx"), none.alias("canx_tag"), none.alias("one_sided_tag"),
+    )
+    steps = align.align_sections(rows.select(F.lit("s").alias("section"), F.lit(None).cast("string").alias("agent"), "side", "pos", rec.alias("rec")), ["section", "agent"])
+    counts = {r["kind"]: r["count"] for r in steps.groupBy("kind").count().collect()}
+    assert counts == {"matched": 399_600, "baseline_only": 400, "candidate_tail": 200_000}
+
+
 def test_hot_alignment_accounts_for_every_record_on_real_files(spark, data_root):
     from twinledger.config import DEFAULT_RUN
     from twinledger.operators import hot
