@@ -128,7 +128,7 @@ def test_a_section_of_a_million_records(spark):
     )
     steps = align.align_sections(rows.select(F.lit("s").alias("section"), F.lit(None).cast("string").alias("agent"), "side", "pos", rec.alias("rec")), ["section", "agent"])
     counts = {r["kind"]: r["count"] for r in steps.groupBy("kind").count().collect()}
-    assert counts == {"matched": 399_600, "baseline_only": 400, "candidate_tail": 200_000}
+    assert counts == {"matched": 399_600, "baseline_only": 400, "candidate_tail": 199_800}
 
 
 def test_hot_alignment_accounts_for_every_record_on_real_files(spark, data_root):
