@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from twinledger.operators import status
 from twinledger.sources.layout import NO_PLACE, UNREADABLE, load_layout, parse_layouts, validate_layout
-from twinledger.streaming.monitor import monitor_status, status_stream
+from twinledger.streaming.monitor import count_states, latest_states, monitor_status
 
 LAYOUT_XML = """<?xml version="1.0" encoding="UTF-8"?>
 <contents>
@@ -121,13 +121,19 @@ def test_monitor_counts_late_rows_once_across_restarts(spark, tmp_path):
     assert (second["input"]["rejected"], second["input"]["numbers"], second["input"]["diff"]) == (1, 3, 1)
     third = {r["kind"]: r for r in monitor_status(spark, *args).collect()}
     assert third["input"]["numbers"] == 3
+    # A job and a load arrive again with new states.
+    spark.createDataFrame([jobs[1][:4] + ("COMPLETED", *jobs[1][5:])], JOBS).write.mode("append").parquet(f"{root}/jobs")
+    spark.createDataFrame([loads[1][:4] + ("COMPLETE", *loads[1][5:])], LOG).write.mode("append").parquet(f"{root}/loads")
+    last = {r["kind"]: r for r in monitor_status(spark, *args).collect()}
+    assert [last["netfare"][c] for c in ("completed", "numbers", "diff")] == [1, 1, 0]
+    assert [last["input"][c] for c in ("completed", "numbers", "diff")] == [2, 3, 0]
 
 
 def test_stream_counts_equal_batch_status(spark, data_root):
     folder = f"{data_root}/sf0.001"
     inputs = spark.read.parquet(f"{folder}/input_files.parquet")
     jobs = spark.read.parquet(f"{folder}/jobs.parquet")
-    counts = status_stream(inputs, jobs)
+    counts = count_states(latest_states(inputs, jobs))
     batch = status.input_file_status(inputs).withColumn("kind", F.lit("input"))
     got = sorted(tuple(r) for r in counts.where(F.col("kind") == "input").drop("kind").collect())
     want = sorted(

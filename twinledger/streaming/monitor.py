@@ -1,13 +1,11 @@
 """Live status counts with Structured Streaming.
 
-Instead of polling the status queries every few seconds until a day is
-done, ``status_stream`` keeps the per-market, per-day counts of input loads,
-regular jobs and net-fare jobs up to date as their rows arrive.  The counts
-are a stateful streaming aggregation keyed by (kind, bsp_code, run_date):
-the state holds one row per key (markets x days x 3), and a row arriving
-late, after its day was first counted, still updates that day.  There is no
-watermark, because a late load must never be dropped; the key space is
-bounded by the campaign's markets and days.
+Instead of polling the status queries every few seconds until a day is done,
+a streaming aggregation keeps the last known state of every load and job as
+rows arrive: a row that arrives again with a new status replaces the old one.
+The states are then counted per market and day.  There is no watermark,
+because a late load must never be dropped; the state holds one row per load
+and job of the campaign.
 
 ``run_monitor`` writes the complete counts after every micro-batch with
 ``foreachBatch`` (each batch replaces the table, so a replayed batch after a
@@ -31,9 +29,11 @@ from twinledger.sources.tables import CANDIDATE
 STATUS_COLUMNS = ("kind", "bsp_code", "run_date", "completed", "rejected", "failed", "unloaded", "numbers", "diff")
 
 
-def _flags(df: DataFrame, kind: str, status_col: str, ts_col: str, states: dict[str, str]) -> DataFrame:
+def _flags(df: DataFrame, kind: str, key: str, status_col: str, ts_col: str, states: dict[str, str]) -> DataFrame:
     cols = [
         F.lit(kind).alias("kind"),
+        F.col(key).alias("item"),
+        F.current_timestamp().alias("arrived"),
         F.col("bsp_code"),
         F.to_date(F.col(ts_col)).alias("run_date"),
     ]
@@ -45,32 +45,39 @@ def _flags(df: DataFrame, kind: str, status_col: str, ts_col: str, states: dict[
     return df.select(*cols)
 
 
-def status_stream(input_files: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Streaming counts per (kind, bsp_code, run_date) for kinds input, job and netfare.
+def latest_states(input_files: DataFrame, jobs: DataFrame) -> DataFrame:
+    """kind (input, job or netfare), item and final-state flags of every load and job, as last seen.
 
-    Works on streaming and batch DataFrames alike; the filters and counts are
-    those of ``input_file_status``, ``job_status`` and ``netfare_status``.
-    Columns a kind lacks (rejected and unloaded for jobs) are NULL.
+    Works on streaming and batch DataFrames alike.  Of rows that arrive
+    together a final state counts as the later one.
     """
     loads = input_files.where(
         (F.col("side") == CANDIDATE) & F.col("bsp_code").isNotNull() & F.col("start_datetime").isNotNull()
     )
+    job = ("job_seq", "job_status", "expected_starttime", JOB_FINAL_STATES)
     rows = (
-        _flags(loads, "input", "file_status", "start_datetime", INPUT_FINAL_STATES)
-        .unionByName(_flags(regular_jobs(jobs), "job", "job_status", "expected_starttime", JOB_FINAL_STATES))
-        .unionByName(_flags(netfare_jobs(jobs), "netfare", "job_status", "expected_starttime", JOB_FINAL_STATES))
+        _flags(loads, "input", "inputfile_log_seq", "file_status", "start_datetime", INPUT_FINAL_STATES)
+        .unionByName(_flags(regular_jobs(jobs), "job", *job))
+        .unionByName(_flags(netfare_jobs(jobs), "netfare", *job))
     )
-    agg = rows.groupBy("kind", "bsp_code", "run_date").agg(
+    state = F.struct("bsp_code", "run_date", *INPUT_FINAL_STATES)
+    order = F.struct("arrived", F.greatest(*INPUT_FINAL_STATES))
+    return rows.groupBy("kind", "item").agg(F.max_by(state, order).alias("state")).select("kind", "item", "state.*")
+
+
+def count_states(states: DataFrame) -> DataFrame:
+    """Counts per (kind, bsp_code, run_date) of ``latest_states``.
+
+    The counts are those of ``input_file_status``, ``job_status`` and
+    ``netfare_status``; columns a kind lacks (rejected and unloaded for jobs) are NULL.
+    """
+    agg = states.groupBy("kind", "bsp_code", "run_date").agg(
         *[F.sum(n).alias(n) for n in INPUT_FINAL_STATES], F.count(F.lit(1)).alias("numbers")
     )
     pending = F.col("numbers")
     for n in INPUT_FINAL_STATES:
         pending = pending - F.coalesce(F.col(n), F.lit(0))
-    return agg.withColumn("diff", pending.cast("bigint")).select(
-        "kind", "bsp_code", "run_date",
-        *[F.col(n).cast("bigint").alias(n) for n in INPUT_FINAL_STATES],
-        F.col("numbers").cast("bigint"), "diff",
-    ).select(*STATUS_COLUMNS)
+    return agg.withColumn("diff", pending.cast("bigint")).select(*STATUS_COLUMNS)
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -81,8 +88,8 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return reader.parquet(path)
 
 
-def run_monitor(counts: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
-    """Run the streaming counts into a Parquet table, replaced after each micro-batch.
+def run_monitor(states: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
+    """Count the streaming states into a Parquet table, replaced after each micro-batch.
 
     With ``available_now`` the query processes what has arrived and stops
     (a scheduled run); otherwise it keeps running and the caller stops it.
@@ -90,10 +97,10 @@ def run_monitor(counts: DataFrame, table_path: str, checkpoint_path: str, availa
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        count_states(batch).write.mode("overwrite").parquet(table_path)
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        states.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
     )
@@ -118,11 +125,11 @@ def monitor_status(
     """
     inputs_schema = spark.read.parquet(input_files_dir).schema
     jobs_schema = spark.read.parquet(jobs_dir).schema
-    counts = status_stream(
+    states = latest_states(
         read_stream(spark, input_files_dir, inputs_schema, files_per_trigger),
         read_stream(spark, jobs_dir, jobs_schema, files_per_trigger),
     )
-    run_monitor(counts, table_path, checkpoint_path).awaitTermination()
+    run_monitor(states, table_path, checkpoint_path).awaitTermination()
     return spark.read.parquet(table_path)
 
 
