@@ -43,6 +43,8 @@ CODE_FACTOR = 4
 ANCHOR_BITS = 4
 ANCHORS_AT_ONCE = 2048
 PAIRS_AT_ONCE = 1 << 20
+# Pairs whose vectors are held at once for their exact scores.
+SCORED_AT_ONCE = 1 << 15
 LOWEST = np.iinfo("i8").min
 
 
@@ -73,7 +75,7 @@ class Codes:
         return np.packbits(positive, axis=1).view("u8"), alignment, rest
 
     def planes(self, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The bits of the rotated anchors, with the offset, step and largest error of rounding them."""
+        """The bits of the rotated anchors, with the offset, step, sum and largest error of their rounded dimensions."""
         turned = anchors @ self.rotation.T
         low = turned.min(axis=1, keepdims=True)
         step = np.maximum((turned.max(axis=1, keepdims=True) - low) / (2**ANCHOR_BITS - 1), 1e-300)
@@ -135,7 +137,10 @@ def best_rows(vectors: DataFrame, requests: list[tuple[int, int, list[int], int,
                 possible = (high[of_anchor] >= np.maximum(least, enough)[:, None]) & (low[of_anchor] <= most[:, None])
                 possible &= ((labels[:, None] == row_labels) == same_label) & (anchor_ids[:, None] != ids)
                 request, row = np.nonzero(possible)
-                score = np.einsum("nd,nd->n", asked[of_anchor[request]], rows[row])
+                score = np.zeros(len(row), "i8")
+                for at in range(0, len(row), SCORED_AT_ONCE):
+                    some = slice(at, at + SCORED_AT_ONCE)
+                    score[some] = np.einsum("nd,nd->n", asked[of_anchor[request[some]]], rows[row[some]])
                 fits = (score >= least[request]) & (score <= most[request])
                 found = np.concatenate([found, np.stack([request[fits], score[fits], ids[row[fits]]], axis=1)])
                 found = found[np.lexsort((found[:, 2], -found[:, 1], found[:, 0]))]
