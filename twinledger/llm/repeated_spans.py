@@ -10,12 +10,16 @@ bytes, the one with the smallest hash is its anchor, so equal windows have
 the same anchor at the same place.
 
 1. Each run of windows with one anchor is a row: the anchor's hash, the hash
-   of all bytes that the run covers, and where it starts.
-2. Runs whose anchor occurs once are unique.  Of runs with equal bytes the
-   earliest stays and all others are removed whole.
+   of all bytes that the run covers, and where it starts.  A worker that finds
+   the same run several times marks all but its earliest, so that a passage
+   that millions of documents share meets itself only once per batch.
+2. The rows are dealt in ranges of anchor and bytes, which also splits an anchor
+   with many surroundings, and read in order as a stream.  Of runs with equal
+   bytes the earliest stays and all others are removed whole.
 3. Only where one anchor stands in different surroundings are the windows of
-   the earliest runs named one by one and compared.
+   the earliest runs named one by one and compared in the same way.
 
+Texts are hashed a slice at a time, so memory does not grow with their length.
 Strings are compared by 64-bit hashes.  NULL texts count as empty.  NULL ids
 come first; of rows with the same id, the text with the smaller checksum does,
 and identical rows are one document.
@@ -23,7 +27,7 @@ and identical rows are one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,8 @@ LENGTH = 100
 ANCHOR = 36
 BASE = 0x9E3779B97F4A7C15
 ROWS_AT_ONCE = 1 << 18
+SLICE = 1 << 21
+ROW = "doc_id bigint, crc bigint, anchor bigint, bytes bigint, place bigint"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -63,11 +69,11 @@ class Hashes:
         return _mixed((self.sums[end] - self.sums[start]) * self.shift[start])
 
 
-def runs(data: bytes) -> tuple[np.ndarray, ...]:
+def slice_runs(data: bytes) -> tuple[np.ndarray, ...]:
     """anchor, bytes, start and windows of every run of windows with one anchor."""
     count = len(data) - LENGTH + 1
     if count <= 0:
-        return tuple(np.zeros(0, kind) for kind in ("i8", "i8", "i4", "i4"))
+        return tuple(np.zeros(0, "i8") for _ in range(4))
     hashes = Hashes(data)
     at = np.arange(len(data) - ANCHOR + 1)
     anchors = hashes.of(at, at + ANCHOR)
@@ -81,7 +87,51 @@ def runs(data: bytes) -> tuple[np.ndarray, ...]:
     end = np.append(start[1:], count)
     place = place[start]
     covered = _mixed(hashes.of(start, end - 1 + LENGTH) + (place - start).astype("u8"))
-    return anchors[place].view("i8"), covered.view("i8"), start.astype("i4"), (end - start).astype("i4")
+    return anchors[place].view("i8"), covered.view("i8"), start, end - start
+
+
+def runs(data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """anchor, bytes and place (see ``_place``) of all runs, slice by slice."""
+    for low in range(0, max(len(data) - LENGTH + 1, 0), SLICE):
+        anchor, covered, start, windows = slice_runs(data[low : low + SLICE + LENGTH - 1])
+        yield anchor, covered, _place(start + low, windows)
+
+
+def window_names(data: bytes, found: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Name (hash), 0 and place of every window of the ``found`` runs, slice by slice."""
+    place = np.sort(np.array([r["place"] for r in found], "i8"))
+    start, windows = place >> 8, place >> 1 & 127
+    for low in range(0, len(data), SLICE):
+        here = slice(*np.searchsorted(start, [low, low + SLICE]))
+        if here.start == here.stop:
+            continue
+        n = windows[here]
+        at = np.repeat(start[here] - low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        names = Hashes(data[low : low + SLICE + 2 * LENGTH]).of(at, at + LENGTH)
+        yield names.view("i8"), np.zeros(len(at), "i8"), _place(at + low, np.ones(len(at), "i8"))
+
+
+def _place(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Start and number of windows (at most 65) in one number that sorts by start; its last bit marks known repeats."""
+    return start << 8 | windows << 1
+
+
+def _mark_known_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """``rows`` with all but the earliest of equal runs marked and given keys of their own, which spreads them."""
+    doc_id, crc, anchor, covered, place = _numbers(rows)
+    order = np.lexsort((place, crc, doc_id, covered, anchor))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(covered[order]) != 0)
+    first = np.empty(len(order), "i8")
+    first[order] = order[new][np.cumsum(new) - 1]
+    later = (doc_id != doc_id[first]) | (crc != crc[first]) | (place != place[first])
+    own = _mixed(place.view("u8") * np.uint64(BASE) + crc.view("u8")).view("i8")
+    columns = np.where(later, own, anchor), np.where(later, 0, covered), place | later
+    return pa.RecordBatch.from_arrays([*rows.columns[:2], *map(pa.array, columns)], rows.schema.names)
+
+
+def _numbers(rows: pa.RecordBatch) -> list[np.ndarray]:
+    return [column.fill_null(-(1 << 63)).to_numpy() for column in rows.columns]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -89,67 +139,103 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.crc32(text).alias("crc"), text.alias("data"))
 
 
-def anchored_runs(docs: DataFrame) -> DataFrame:
-    """doc_id, crc, anchor, bytes, start and windows of every run of every document."""
+def _rows_of(batches: Iterator[pa.RecordBatch], find: Callable[[pa.RecordBatch, int], Iterator[tuple]]) -> Iterator[pa.RecordBatch]:
+    """What ``find`` yields for each document of the batches, under the document's keys, some documents at a time."""
+    for batch in batches:
+        keys, parts, held = [], [], 0
+        for i in range(batch.num_rows):
+            for part in find(batch, i):
+                keys.append(np.full(len(part[0]), i))
+                parts.append(part)
+                held += len(part[0])
+                if held >= ROWS_AT_ONCE:
+                    yield _joined(batch, keys, parts)
+                    keys, parts, held = [], [], 0
+        if held:
+            yield _joined(batch, keys, parts)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, parts, held = [], [], 0
-            for i in range(batch.num_rows):
-                parts.append(runs(batch.column(2)[i].as_py()))
-                rows.append(np.full(len(parts[-1][0]), i))
-                held += len(rows[-1])
-                if held >= ROWS_AT_ONCE or i == batch.num_rows - 1:
-                    keys = batch.select([0, 1]).take(pa.array(np.concatenate(rows)))
-                    yield pa.RecordBatch.from_arrays([*keys.columns, *(pa.array(np.concatenate(c)) for c in zip(*parts))], ["doc_id", "crc", "anchor", "bytes", "start", "windows"])
-                    rows, parts, held = [], [], 0
 
-    return _keyed(docs).mapInArrow(find, "doc_id bigint, crc bigint, anchor bigint, bytes bigint, start int, windows int")
+def _joined(batch: pa.RecordBatch, keys: list[np.ndarray], parts: list[tuple]) -> pa.RecordBatch:
+    keyed = batch.select([0, 1]).take(pa.array(np.concatenate(keys)))
+    columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
+    return _mark_known_repeats(pa.RecordBatch.from_arrays([*keyed.columns, *columns], ["doc_id", "crc", "anchor", "bytes", "place"]))
 
 
-def _windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """doc_id, crc, start and name (hash) of the windows of the ``wanted`` runs."""
+def anchored_runs(docs: DataFrame) -> DataFrame:
+    """doc_id, crc, anchor, bytes and place of every run of every document."""
+    return _keyed(docs).mapInArrow(lambda batches: _rows_of(batches, lambda batch, i: runs(batch.column(2)[i].as_py())), ROW)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                found = batch.column(3)[i].as_py()
-                start = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in found])
-                names = Hashes(batch.column(2)[i].as_py()).of(start, start + LENGTH).view("i8")
-                keys = batch.select([0, 1]).take(pa.array(np.full(len(start), i)))
-                yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(start.astype("i4")), pa.array(names)], ["doc_id", "crc", "start", "name"])
 
-    lists = wanted.groupBy("doc_id", "crc").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
-    return _with_lists(docs, lists, "inner").mapInArrow(find, "doc_id bigint, crc bigint, start int, name bigint")
+def _windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows of the ``wanted`` runs, as rows like those of runs."""
 
+    def find(batch: pa.RecordBatch, i: int) -> Iterator[tuple]:
+        found = batch.column(3)[i].as_py()
+        return window_names(batch.column(2)[i].as_py(), found) if found else iter(())
+
+    lists = wanted.groupBy("doc_id", "crc").agg(F.collect_set(F.struct("place")).alias("runs"))
+    return _with_lists(docs, lists).mapInArrow(lambda batches: _rows_of(batches, find), ROW)
 
-def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """Every document with the list of its runs or spans, which is no longer than its text."""
-    lists = lists.withColumnsRenamed({"doc_id": "_id", "crc": "_crc"})
-    keyed = _keyed(docs)
-    return keyed.join(lists, keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["crc"] == F.col("_crc")), how).drop("_id", "_crc")
 
+def _compared(dealt: DataFrame) -> DataFrame:
+    """doc_id, crc, place and earliest, of the runs that occur earlier and of the earliest ones that need a closer look.
 
-def _with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with ``is_first``, true for the earliest of each group.
+    ``dealt`` has all rows with equal anchor and bytes in one partition.  A
+    closer look is due where an anchor has different surroundings.  At both ends
+    of a partition, where the neighbour is out of sight, it is taken for granted.
+    """
 
-    The rows are dealt by their keys once, for the minimum and for the join.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, told = None, False  # the earliest of the last group of equal runs, and whether it was given out
+        for batch in batches:
+            known = (_numbers(batch)[4] & 1).astype(bool)
+            if known.any():
+                yield _picked(batch, known, False)
+                batch = batch.filter(pa.array(~known))
+            if not batch.num_rows:
+                continue
+            rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            doc_id, crc, anchor, covered, place = _numbers(rows)
+            new = np.ones(len(anchor), bool)
+            new[1:] = (np.diff(anchor) != 0) | (np.diff(covered) != 0)
+            firsts = np.flatnonzero(new)
+            first = firsts[np.cumsum(new) - 1]
+            yield _picked(rows, (doc_id != doc_id[first]) | (crc != crc[first]) | (place != place[first]), False)
+            beside = np.diff(anchor[firsts]) == 0
+            look = np.append(beside, False)
+            look[1:] |= beside
+            look[0] = held is None or (look[0] and not told)
+            yield _picked(rows, firsts[look], True)
+            told = bool(look[-1]) or (told and len(firsts) == 1)
+            held = rows.slice(int(firsts[-1]), 1)
+        if held is not None and not told:
+            yield _picked(held, np.array([0]), True)
+
+    ordered = dealt.sortWithinPartitions("anchor", "bytes", "doc_id", "crc", "place")
+    return ordered.mapInArrow(compare, "doc_id bigint, crc bigint, place bigint, earliest boolean")
+
+
+def _picked(rows: pa.RecordBatch, which: np.ndarray, earliest: bool) -> pa.RecordBatch:
+    picked = rows.select([0, 1, 4]).take(pa.array(np.flatnonzero(which) if which.dtype == bool else which))
+    return pa.RecordBatch.from_arrays([*picked.columns, pa.array(np.full(picked.num_rows, earliest))], ["doc_id", "crc", "place", "earliest"])
+
+
+def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every document with the list of its runs or spans, which is no longer than its text.
+
+    Always the same join of the same columns, so that Spark deals the texts out once for all uses in a query.
     """
-    rows = rows.repartition(*keys)
-    where = F.struct("doc_id", "crc", "start")
-    firsts = rows.groupBy(*keys).agg(F.min(where).alias("first"))
-    return rows.join(firsts, keys).withColumn("is_first", where.eqNullSafe(F.col("first"))).drop("first")
+    lists = lists.withColumnsRenamed({"doc_id": "_id", "crc": "_crc"})
+    keyed = _keyed(docs)
+    return keyed.join(lists, keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["crc"] == F.col("_crc")), "left").drop("_id", "_crc")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, crc, start and end of stretches to remove; they may overlap."""
-    found = anchored_runs(docs).repartition("anchor")
-    groups = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("bytes") != F.max("bytes")).alias("differs")).where("n > 1").drop("n")
-    repeated = config.materialize(_with_first(found.join(groups, "anchor"), ["anchor", "bytes"]), "repeated_runs")
-    windows = _with_first(_windows(docs, repeated.where("is_first AND differs")), ["name"])
-    later, later_windows = repeated.where("NOT is_first"), windows.where("NOT is_first")
-    span = lambda rows, n: rows.select("doc_id", "crc", "start", (F.col("start") + n + (LENGTH - 1)).alias("end"))
-    return span(later, F.col("windows")).unionByName(span(later_windows, F.lit(1)))
+    compared = config.materialize(_compared(anchored_runs(docs).repartitionByRange("anchor", "bytes")), "repeated_runs")
+    windows = _compared(_windows(docs, compared.where("earliest")).repartition("anchor"))
+    later = compared.unionByName(windows).where("NOT earliest")
+    return later.selectExpr("doc_id", "crc", "shiftright(place, 8) AS start", f"shiftright(place, 8) + (shiftright(place, 1) & 127) + {LENGTH - 1} AS end")
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
@@ -172,4 +258,4 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 )
 
     lists = repeated_spans(docs).groupBy("doc_id", "crc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return _with_lists(docs, lists, "left").drop("crc").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return _with_lists(docs, lists).drop("crc").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
