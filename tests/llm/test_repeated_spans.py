@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import groupby
 
+import numpy as np
+
 from twinledger.llm import repeated_spans
 
 
@@ -53,3 +55,17 @@ def test_odd_rows_and_empty_tables(odd_docs, odd_rows, no_docs):
     assert sorted((repr(r["doc_id"]), r["n_bytes"]) for r in got) == sorted((repr(row[0]), len((row[1] or "").encode())) for row in odd_rows)
     assert all(r["n_bytes"] == r["n_removed"] + len(r["kept"]) for r in got)
     assert repeated_spans.remove_repeated_spans(no_docs).count() == 0
+
+
+def test_slices_of_long_texts_hold_every_window_once(monkeypatch):
+    data = " ".join(text or "" for _, text in overlapping_texts()).encode()
+
+    def windows(parts) -> list[int]:
+        return sorted(at for *_, place in parts for p in place for at in range(p >> 8, (p >> 8) + (p >> 1 & 127)))
+
+    whole = [np.concatenate(column) for column in zip(*repeated_spans.runs(data))]
+    names = dict(zip(*(np.concatenate(c) for c in list(zip(*repeated_spans.window_names(data, whole[2])))[::-2])))
+    monkeypatch.setattr(repeated_spans, "SLICE", 1000)
+    cut = [np.concatenate(column) for column in zip(*repeated_spans.runs(data))]
+    assert windows([whole]) == windows([cut]) == list(range(len(data) - 99))
+    assert names == dict(zip(*(np.concatenate(c) for c in list(zip(*repeated_spans.window_names(data, cut[2])))[::-2])))

@@ -28,6 +28,7 @@ and identical rows are one document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +41,25 @@ from twinledger.llm.text import whole_text
 LENGTH = 100
 ANCHOR = 36
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 ROWS_AT_ONCE = 1 << 18
-SLICE = 1 << 21
+SLICE = 1 << 20
+BYTES_AT_ONCE = 1 << 24
 ROW = "doc_id bigint, crc bigint, anchor bigint, bytes bigint, place bigint"
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, "u8")
-    out[:1] = 1
+@lru_cache(maxsize=None)
+def _power_table(base: int, bits: int) -> np.ndarray:
+    out = np.full(1 << bits, base, "u8")
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers.  The tables end at twice the length of a slice."""
+    return _power_table(base, max(n.bit_length(), 12))[:n]
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
@@ -63,7 +72,7 @@ class Hashes:
         values = np.frombuffer(data, "u1").astype("u8") + np.uint64(1)
         self.sums = np.zeros(len(values) + 1, "u8")
         np.cumsum(values * _powers(BASE, len(values)), out=self.sums[1:])
-        self.shift = _powers(pow(BASE, -1, 1 << 64), len(values) + 1)
+        self.shift = _powers(INVERSE, len(values) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[end] - self.sums[start]) * self.shift[start])
@@ -97,9 +106,9 @@ def runs(data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
         yield anchor, covered, _place(start + low, windows)
 
 
-def window_names(data: bytes, found: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Name (hash), 0 and place of every window of the ``found`` runs, slice by slice."""
-    place = np.sort(np.array([r["place"] for r in found], "i8"))
+def window_names(data: bytes, found: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Name (hash), 0 and place of every window of the runs at the ``found`` places, slice by slice."""
+    place = np.sort(found)
     start, windows = place >> 8, place >> 1 & 127
     for low in range(0, len(data), SLICE):
         here = slice(*np.searchsorted(start, [low, low + SLICE]))
@@ -119,12 +128,17 @@ def _place(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
 def _mark_known_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
     """``rows`` with all but the earliest of equal runs marked and given keys of their own, which spreads them."""
     doc_id, crc, anchor, covered, place = _numbers(rows)
-    order = np.lexsort((place, crc, doc_id, covered, anchor))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(covered[order]) != 0)
-    first = np.empty(len(order), "i8")
-    first[order] = order[new][np.cumsum(new) - 1]
-    later = (doc_id != doc_id[first]) | (crc != crc[first]) | (place != place[first])
+    name = anchor.view("u8") * np.uint64(BASE) + covered.view("u8")
+    order = np.argsort(name)
+    same = np.diff(name[order]) == 0
+    if not same.any():
+        return rows
+    equal = order[np.append(same, False) | np.append(False, same)]
+    equal = equal[np.lexsort((place[equal], crc[equal], doc_id[equal], name[equal]))]
+    new = np.append(True, np.diff(name[equal]) != 0)
+    first = equal[new][np.cumsum(new) - 1]
+    later = np.zeros(len(place), bool)
+    later[equal] = (doc_id[equal] != doc_id[first]) | (crc[equal] != crc[first]) | (place[equal] != place[first])
     own = _mixed(place.view("u8") * np.uint64(BASE) + crc.view("u8")).view("i8")
     columns = np.where(later, own, anchor), np.where(later, 0, covered), place | later
     return pa.RecordBatch.from_arrays([*rows.columns[:2], *map(pa.array, columns)], rows.schema.names)
@@ -170,10 +184,10 @@ def _windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The windows of the ``wanted`` runs, as rows like those of runs."""
 
     def find(batch: pa.RecordBatch, i: int) -> Iterator[tuple]:
-        found = batch.column(3)[i].as_py()
-        return window_names(batch.column(2)[i].as_py(), found) if found else iter(())
+        found = batch.column(3)[i].values
+        return window_names(batch.column(2)[i].as_py(), found.to_numpy()) if found else iter(())
 
-    lists = wanted.groupBy("doc_id", "crc").agg(F.collect_set(F.struct("place")).alias("runs"))
+    lists = wanted.groupBy("doc_id", "crc").agg(F.collect_set("place").alias("places"))
     return _with_lists(docs, lists).mapInArrow(lambda batches: _rows_of(batches, find), ROW)
 
 
@@ -230,32 +244,41 @@ def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
     return keyed.join(lists, keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["crc"] == F.col("_crc")), "left").drop("_id", "_crc")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, crc, start and end of stretches to remove; they may overlap."""
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """doc_id, crc and place of the runs to remove; the bytes that they cover may overlap."""
     compared = config.materialize(_compared(anchored_runs(docs).repartitionByRange("anchor", "bytes")), "repeated_runs")
     windows = _compared(_windows(docs, compared.where("earliest")).repartition("anchor"))
-    later = compared.unionByName(windows).where("NOT earliest")
-    return later.selectExpr("doc_id", "crc", "shiftright(place, 8) AS start", f"shiftright(place, 8) + (shiftright(place, 1) & 127) + {LENGTH - 1} AS end")
+    return compared.unionByName(windows).where("NOT earliest").select("doc_id", "crc", "place")
+
+
+def spans_of(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the maximal stretches that the runs at these places cover."""
+    place = np.sort(place)
+    start, end = place >> 8, np.maximum.accumulate((place >> 8) + (place >> 1 & 127) + LENGTH - 1)
+    gap = start[1:] > end[:-1]
+    return start[np.append(True, gap)], end[np.append(gap, True)]
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) of every row."""
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            done, rows, held = 0, [], 0
             for i in range(batch.num_rows):
-                data, spans = batch.column(1)[i].as_py(), batch.column(2)[i].as_py() or []
-                depth = np.zeros(len(data) + 1, "i4")
-                for s in spans:
-                    depth[s["start"]] += 1
-                    depth[s["end"]] -= 1
-                removed = np.cumsum(depth)[:-1] > 0
-                kept = np.frombuffer(data, "u1")[~removed].tobytes()
-                n_spans = int(np.count_nonzero(np.diff(removed.astype("i1"), prepend=0) == 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 1), pa.array([len(data)]), pa.array([int(removed.sum())]), pa.array([n_spans]), pa.array([kept], pa.binary())],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
-                )
-
-    lists = repeated_spans(docs).groupBy("doc_id", "crc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+                data, places = batch.column(1)[i].as_py(), batch.column(2)[i].values
+                kept, n_spans = data, 0
+                if places:
+                    start, end = spans_of(places.to_numpy())
+                    edges = zip([0, *end.tolist()], [*start.tolist(), len(data)])
+                    kept, n_spans = b"".join([data[a:b] for a, b in edges]), len(start)
+                rows.append((len(data), len(data) - len(kept), n_spans, kept))
+                held += len(kept)
+                if held >= BYTES_AT_ONCE or i == batch.num_rows - 1:
+                    columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, i + 1 - done), *columns], names)
+                    done, rows, held = i + 1, [], 0
+
+    lists = repeated_runs(docs).groupBy("doc_id", "crc").agg(F.collect_set("place").alias("places"))
     return _with_lists(docs, lists).drop("crc").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
