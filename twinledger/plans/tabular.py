@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from twinledger import config
 from twinledger.config import DEFAULT_RUN, RunConfig
-from twinledger.operators import balance, billing, status, updates
+from twinledger.operators import balance, billing, patterns, status, updates
 from twinledger.operators.billing import campaign_scopes
 from twinledger.operators.reconcile import order_report
 from twinledger.sources.sinks import (
@@ -139,6 +139,13 @@ def missing_tickets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def change_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differing tickets grouped by the balance columns that changed together."""
+    return patterns.change_patterns(
+        read_table(spark, tables_dir, "tickets"), read_table(spark, tables_dir, "input_files")
+    )
+
+
 def _campaign_balance(spark: SparkSession, tables_dir: str, run: RunConfig) -> DataFrame:
     df = balance.balance_report(
         read_table(spark, tables_dir, "tickets"), read_table(spark, tables_dir, "input_files")

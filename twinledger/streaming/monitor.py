@@ -15,6 +15,8 @@ folder that the caller places on shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,21 +47,26 @@ def _flags(df: DataFrame, kind: str, key: str, status_col: str, ts_col: str, sta
     return df.select(*cols)
 
 
-def latest_states(input_files: DataFrame, jobs: DataFrame) -> DataFrame:
-    """kind (input, job or netfare), item and final-state flags of every load and job, as last seen.
-
-    Works on streaming and batch DataFrames alike.  Of rows that arrive
-    together a final state counts as the later one.
-    """
+def status_rows(input_files: DataFrame, jobs: DataFrame) -> DataFrame:
+    """kind (input, job or netfare), item, arrival time and final-state flags of every arriving row."""
     loads = input_files.where(
         (F.col("side") == CANDIDATE) & F.col("bsp_code").isNotNull() & F.col("start_datetime").isNotNull()
     )
     job = ("job_seq", "job_status", "expected_starttime", JOB_FINAL_STATES)
-    rows = (
+    return (
         _flags(loads, "input", "inputfile_log_seq", "file_status", "start_datetime", INPUT_FINAL_STATES)
         .unionByName(_flags(regular_jobs(jobs), "job", *job))
         .unionByName(_flags(netfare_jobs(jobs), "netfare", *job))
     )
+
+
+def latest_states(input_files: DataFrame, jobs: DataFrame) -> DataFrame:
+    """kind, item and final-state flags of every load and job, as last seen.
+
+    Works on streaming and batch DataFrames alike.  Of rows that arrive
+    together a final state counts as the later one.
+    """
+    rows = status_rows(input_files, jobs)
     state = F.struct("bsp_code", "run_date", *INPUT_FINAL_STATES)
     order = F.struct("arrived", F.greatest(*INPUT_FINAL_STATES))
     return rows.groupBy("kind", "item").agg(F.max_by(state, order).alias("state")).select("kind", "item", "state.*")
@@ -88,8 +95,16 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return reader.parquet(path)
 
 
-def run_monitor(states: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
-    """Count the streaming states into a Parquet table, replaced after each micro-batch.
+def arriving_tables(
+    spark: SparkSession, input_files_dir: str, jobs_dir: str, files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The load and job folders as streams, with the schemas of the files that are there."""
+    folders = input_files_dir, jobs_dir
+    return tuple(read_stream(spark, path, spark.read.parquet(path).schema, files_per_trigger) for path in folders)
+
+
+def run_monitor(states: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True, summarize: Callable[[DataFrame], DataFrame] = count_states):
+    """Sum the streaming states up in a Parquet table, replaced after each micro-batch.
 
     With ``available_now`` the query processes what has arrived and stops
     (a scheduled run); otherwise it keeps running and the caller stops it.
@@ -97,7 +112,7 @@ def run_monitor(states: DataFrame, table_path: str, checkpoint_path: str, availa
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        count_states(batch).write.mode("overwrite").parquet(table_path)
+        summarize(batch).write.mode("overwrite").parquet(table_path)
 
     writer = (
         states.writeStream.outputMode("complete")
@@ -123,12 +138,7 @@ def monitor_status(
     micro-batch per file with ``files_per_trigger=1``), stops, and returns
     the counts table.
     """
-    inputs_schema = spark.read.parquet(input_files_dir).schema
-    jobs_schema = spark.read.parquet(jobs_dir).schema
-    states = latest_states(
-        read_stream(spark, input_files_dir, inputs_schema, files_per_trigger),
-        read_stream(spark, jobs_dir, jobs_schema, files_per_trigger),
-    )
+    states = latest_states(*arriving_tables(spark, input_files_dir, jobs_dir, files_per_trigger))
     run_monitor(states, table_path, checkpoint_path).awaitTermination()
     return spark.read.parquet(table_path)
 
