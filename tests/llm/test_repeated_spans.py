@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from itertools import groupby
 
 import numpy as np
 
-from twinledger.llm import repeated_spans
+from twinledger.llm import queries, repeated_spans
 
 
 def plain_cuts(rows: list[tuple]) -> list[tuple]:
@@ -63,9 +64,23 @@ def test_slices_of_long_texts_hold_every_window_once(monkeypatch):
     def windows(parts) -> list[int]:
         return sorted(at for *_, place in parts for p in place for at in range(p >> 8, (p >> 8) + (p >> 1 & 127)))
 
-    whole = [np.concatenate(column) for column in zip(*repeated_spans.runs(data))]
-    names = dict(zip(*(np.concatenate(c) for c in list(zip(*repeated_spans.window_names(data, whole[2])))[::-2])))
+    def joined(parts) -> list[np.ndarray]:
+        return [np.concatenate(column) for column in zip(*parts)]
+
+    def names(found) -> dict:
+        name, _, place = joined(repeated_spans.window_names(data, found[2]))
+        return dict(zip(place.tolist(), name.tolist()))
+
+    whole = joined(repeated_spans.runs(data))
+    whole_names = names(whole)
     monkeypatch.setattr(repeated_spans, "SLICE", 1000)
-    cut = [np.concatenate(column) for column in zip(*repeated_spans.runs(data))]
+    cut = joined(repeated_spans.runs(data))
     assert windows([whole]) == windows([cut]) == list(range(len(data) - 99))
-    assert names == dict(zip(*(np.concatenate(c) for c in list(zip(*repeated_spans.window_names(data, cut[2])))[::-2])))
+    assert names(cut) == whole_names
+
+
+def test_checksums_are_those_of_the_remaining_bytes(spark, tmp_path):
+    rows = overlapping_texts()
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r["kept_sha256"] for r in queries.cut_texts(spark, str(tmp_path)).collect()}
+    assert got == {doc_id: hashlib.sha256(kept).hexdigest() for doc_id, *_, kept in plain_cuts(rows)}
