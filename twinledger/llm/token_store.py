@@ -40,13 +40,13 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 8000
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
-ROWS_AT_ONCE = 512
+ROWS_AT_ONCE = 2048
 WORDS_AT_ONCE = 2000
 # The words that a worker remembers have so many characters at most; with their ids they take about 20 bytes for each.
 CACHED_CHARS = 12_000_000
 # Texts are encoded together up to so many characters; a longer one comes alone.
-CHARS_AT_ONCE = 1 << 20
-BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace()]
+CHARS_AT_ONCE = 1 << 22
+BLANK_BEFORE_BLANK = "[" + "".join(c for c in map(chr, range(0x3001)) if c.isspace()) + "] "
 
 
 class WordEncoder:
@@ -81,16 +81,32 @@ class WordEncoder:
         odd = [w for w in words if not w or w[-1].isspace()]
         self.words.update((w, ids.tobytes()) for w, ids in zip(odd, self._encode([" " + w for w in odd])))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [None if any(c + " " in text for c in BLANKS) else text.split(" ") for text in texts]
+    def _word_ids(self, words: np.ndarray) -> pa.Array:
+        """The ids of each word with a blank before it."""
         if self.held > CACHED_CHARS:
             self.words, self.held = {}, 0
-        new = {w for parts in split if parts for w in parts[1:] if w not in self.words}
+        new = {w for w in words if w not in self.words}
         self.held += sum(map(len, new))
         self._learn(new)
-        heads = self._encode([parts[0] if parts else text for text, parts in zip(texts, split)])
-        return [ids.tobytes() + b"".join(map(self.words.__getitem__, (parts or [])[1:])) for ids, parts in zip(heads, split)]
+        ids = [self.words[w] for w in words]
+        ends = np.cumsum([0, *map(len, ids)], dtype="<i4")
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(ids))])
+
+    def encode(self, texts: pa.Array, end: bytes = b"") -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers, followed by ``end``."""
+        whole = pc.match_substring_regex(texts, BLANK_BEFORE_BLANK)
+        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        heads = self._encode(pc.if_else(whole, texts, pc.list_element(parts, 0)).to_pylist())
+        firsts = parts.offsets.to_numpy()
+        later = np.ones(len(parts.values), bool)
+        later[firsts[:-1]] = False
+        words = parts.values.filter(pa.array(later)).dictionary_encode()
+        ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        # The ids of a text's words lie side by side.
+        _, places, data = ids.buffers()
+        cuts = np.frombuffer(places, "<i4")[firsts - np.arange(len(firsts))].tolist() if len(ids) else [0] * len(firsts)
+        data = memoryview(data or b"")
+        return [b"".join((head.tobytes(), data[a:b], end)) for head, a, b in zip(heads, cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -108,7 +124,7 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_
         starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
         for at, to in zip(starts, [*starts[1:], batch.num_rows]):
             part = batch.slice(at, to - at)
-            yield part.column(0), [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
+            yield part.column(0), encoder.encode(part.column(1), end)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
